@@ -9,7 +9,7 @@ from tidewater.operators.readings import one_per_delivery, valid_readings
 from tidewater.operators.windows import (
     assign_tumbling, count_windows, session_stats, sliding_stats, tumbling_stats,
 )
-from tidewater.plans.sql_common import VALID_READINGS_SQL, window_start_sql
+from tidewater.plans.sql_common import READINGS_ONCE_SQL, VALID_READINGS_SQL, window_start_sql
 from tidewater.sources.tables import read_table
 
 _STATS_SQL = """
@@ -167,3 +167,64 @@ numbered AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FR
 grouped AS (SELECT id, ((rn - 1) // 3 + 1)::BIGINT AS group_no, count(*) AS n, min(seq) AS first_seq,
                    max(seq) AS last_seq, sum(count)::BIGINT AS total FROM numbered GROUP BY ALL)
 SELECT id, group_no, first_seq, last_seq, total FROM grouped WHERE n = 3"""
+
+
+def _proc_windows(spark, base_dir, size_s, need_count=True):
+    d = read_table(spark, base_dir, "readings").where(F.col("id").isNotNull())
+    if need_count:
+        d = d.where(F.col("count").isNotNull())
+    return assign_tumbling(one_per_delivery(d), "arrived_at", size_s)
+
+
+def window_reduce_concat(spark: SparkSession, base_dir: str, size_s: float = 10.0) -> DataFrame:
+    """Reduce each id's processing-time window to (sum of count, id twice); a one-row
+    window keeps its own time text as the third field."""
+    d = _proc_windows(spark, base_dir, size_s)
+    g = d.groupBy("id", "window_start", "window_end").agg(
+        F.sum("count").alias("total"), F.count(F.lit(1)).alias("_n"), F.min_by("time", "seq").alias("_t"))
+    tag = F.when(F.col("_n") >= 2, F.concat("id", "id")).otherwise(F.col("_t"))
+    return g.select("id", "window_start", "window_end", "total", tag.alias("tag"))
+
+
+_PROC_WS = window_start_sql("arrived_at", 10_000_000)
+
+WINDOW_REDUCE_CONCAT_SQL = "WITH " + READINGS_ONCE_SQL + f""",
+g AS (SELECT id, {_PROC_WS} AS window_start, sum(count)::BIGINT AS total, count(*) AS n, arg_min(time, seq) AS t
+      FROM readings_once WHERE id IS NOT NULL AND count IS NOT NULL GROUP BY id, window_start)
+SELECT id, window_start, window_start + INTERVAL 10 SECOND AS window_end, total,
+       CASE WHEN n >= 2 THEN id || id ELSE t END AS tag FROM g"""
+
+
+def window_mean(spark: SparkSession, base_dir: str, size_s: float = 10.0) -> DataFrame:
+    """Exact double mean of count per id and processing-time window (exact BIGINT sum / n)."""
+    d = _proc_windows(spark, base_dir, size_s)
+    g = d.groupBy("id", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("count").alias("_s"))
+    return g.select("id", "window_start", "window_end", "n",
+                    (F.col("_s").cast("double") / F.col("n")).alias("mean"))
+
+
+WINDOW_MEAN_SQL = "WITH " + READINGS_ONCE_SQL + f"""
+SELECT id, {_PROC_WS} AS window_start, {_PROC_WS} + INTERVAL 10 SECOND AS window_end, count(*) AS n,
+       sum(count)::DOUBLE / count(*) AS mean
+FROM readings_once WHERE id IS NOT NULL AND count IS NOT NULL GROUP BY ALL"""
+
+
+def window_first_row_bounds(spark: SparkSession, base_dir: str, size_s: float = 10.0) -> DataFrame:
+    """Per id and processing-time window: its first-arrived reading and 'start===end' in epoch ms."""
+    d = _proc_windows(spark, base_dir, size_s, need_count=False)
+    first = F.min_by(F.struct("seq", "count", "time"), "seq")
+    g = d.groupBy("id", "window_start", "window_end").agg(first.alias("f"))
+    bounds = F.concat(F.unix_millis("window_start").cast("string"), F.lit("==="),
+                      F.unix_millis("window_end").cast("string"))
+    return g.select("id", "window_start", "window_end", F.col("f.seq").alias("first_seq"),
+                    F.col("f.count").alias("first_count"), F.col("f.time").alias("first_time"),
+                    bounds.alias("bounds"))
+
+
+WINDOW_FIRST_ROW_BOUNDS_SQL = "WITH " + READINGS_ONCE_SQL + f""",
+g AS (SELECT id, {_PROC_WS} AS window_start, arg_min({{'s': seq, 'c': count, 't': time}}, seq) AS f
+      FROM readings_once WHERE id IS NOT NULL GROUP BY ALL)
+SELECT id, window_start, window_start + INTERVAL 10 SECOND AS window_end, f.s AS first_seq, f.c AS first_count,
+       f.t AS first_time, (epoch_us(window_start) // 1000)::VARCHAR || '===' || (epoch_us(window_start) // 1000 + 10000)::VARCHAR AS bounds
+FROM g"""
