@@ -149,3 +149,20 @@ def topic_window_stats(spark: SparkSession, base_dir: str, size_s: float = 10.0)
 TOPIC_WINDOW_STATS_SQL = "WITH " + _LINES_WM_SQL + """
 SELECT id, window_start, window_end, count(*)::BIGINT AS cnt, sum(count)::BIGINT AS total,
        (sum(count) // count(*))::BIGINT AS avg_count FROM lon GROUP BY ALL"""
+
+
+def event_time_millis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reading: the time text, its strict UTC parse, epoch milliseconds, and whether it parsed."""
+    from tidewater.functions.parsing import parse_event_time
+    from tidewater.operators.readings import one_per_delivery
+    d = one_per_delivery(read_table(spark, base_dir, "readings").select("seq", "time"))
+    rt = parse_event_time("time")
+    return d.select("seq", "time", rt.alias("rt"), F.unix_millis(rt).alias("millis"),
+                    rt.isNotNull().alias("ok"))
+
+
+EVENT_TIME_MILLIS_SQL = """
+WITH r AS (SELECT DISTINCT seq, time FROM readings),
+p AS (SELECT seq, time, CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                             THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS rt FROM r)
+SELECT seq, time, rt, epoch_us(rt) // 1000 AS millis, rt IS NOT NULL AS ok FROM p"""
