@@ -28,8 +28,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default number of rows per bucket along the order axis; it bounds the
-# size of the largest window partition regardless of key skew.
+# size of the largest window partition regardless of key skew.  A session
+# can change it with the setting below.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET_CONF = "tidewater.scan.rowsPerBucket"
 
 _BUCKET = "_scan_bucket"
 
@@ -56,7 +58,7 @@ def _as_long(c: Column, dtype: str) -> Column:
     return c.cast("long")
 
 
-def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
+def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = None) -> Column:
     """A bucket column that cuts ``order_col`` into contiguous ranges of about
     ``rows_per_bucket`` rows each.
 
@@ -64,6 +66,8 @@ def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_
     bucket of a row then depends on the row alone, so recomputing any part
     of a job after a lost executor gives the same buckets.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     dtype = dict(df.dtypes)[order_col]
     v = _as_long(F.col(order_col), dtype)
     row = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n")).first()
@@ -77,7 +81,7 @@ def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
             bucket: Column | str | None = None, dedup_on: str | None = None,
-            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+            rows_per_bucket: int | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` (ascending).
 
     ``keys`` must not be null (filter them first); an empty list means one
