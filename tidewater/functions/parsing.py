@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 # Text layout of an event time: zero-padded fields, one space, no zone.
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Java patterns: \z is the absolute end, where $ would also match before a
+# trailing line break.
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # An optionally signed whole number written with ASCII digits only.
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -24,15 +26,13 @@ def parse_event_time(c) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text as a UTC instant; null if it does not match.
 
     The shape test rejects unpadded fields, surrounding spaces and other
-    separators; the parser then rejects impossible dates and times such as
-    second 61 or 30 February. An explicit ``+00:00`` zone makes the result
-    independent of the session time zone.
+    separators; the cast then rejects impossible dates and times such as
+    second 61 or 30 February. An explicit ``Z`` zone makes the result
+    independent of the session time zone.  The built-in string cast is a
+    hand-written parser, cheaper per row than a pattern formatter.
     """
     c = _col(c)
-    return F.when(
-        c.rlike(TIME_SHAPE),
-        F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit(TIME_PATTERN + " XXX")),
-    )
+    return F.when(c.rlike(TIME_SHAPE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_integer(c, type_name: str = "int") -> Column:

@@ -15,12 +15,12 @@ def top_n(df: DataFrame, n: int, key: str = "id", value: str = "count", tie: str
     ``dense_rank`` gives copies of one row (equal ``tie``) the same rank, and
     its filter is planned as a window group limit: each map task keeps only
     its own top ``n`` ranks per key before the shuffle, so a hot key sends
-    ``n`` rows per task rather than all of its rows.  Copies are dropped on
-    the small result.
+    ``n`` ranks per task rather than all of its rows.  Copies (equal in
+    every column) are dropped on the small result.
     """
     w = Window.partitionBy(key).orderBy(F.col(value).desc(), F.col(tie).asc())
     ranked = df.withColumn(out, F.dense_rank().over(w)).where(F.col(out) <= n)
-    return ranked.dropDuplicates([tie]).withColumn(out, F.col(out).cast("long"))
+    return ranked.distinct().withColumn(out, F.col(out).cast("long"))
 
 
 def row_number_by_value(df: DataFrame, key: str = "id", value: str = "count", tie: str = "seq",

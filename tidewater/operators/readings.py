@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import parse_event_time
 
 
-def one_per_delivery(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Keep one row per delivery: rows repeating ``key`` are copies of one row.
-
-    Spark plans this as a partial (map-side) aggregate followed by one
-    shuffle on ``key``; a hot sensor id does not skew it because the key is
-    the delivery number.
+def one_per_delivery(df: DataFrame) -> DataFrame:
+    """Keep one row per delivery.
+
+    Rows repeating a delivery number are copies equal in every column, so a
+    ``distinct`` over the columns kept so far removes exactly the copies.
+    Unlike ``dropDuplicates([key])``, whose ``first()`` buffers for text
+    columns force a sort-based aggregate, a distinct is a hash aggregate
+    with a map-side partial step.  The shuffle hashes the delivery number
+    together with the other columns, so a hot sensor id does not skew it.
+    Project the needed columns first so that only those are shuffled.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def with_event_time(df: DataFrame, time_col: str = "time", out: str = "rt") -> DataFrame:

@@ -88,15 +88,18 @@ def key_history(df: DataFrame, entry, key: str = "id", order: str = "seq",
     """Per key: all entries in ``order`` as one array, with their number and the last order value.
 
     Entries are first gathered and sorted per (key, bucket of ``order``) in
-    parallel, then the sorted pieces are concatenated in bucket order;
-    repeated deliveries collapse inside each piece.
+    parallel, then the sorted pieces are concatenated in bucket order.
+    Repeated deliveries sit next to each other once sorted and are dropped
+    in one linear pass.
     """
     kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
     b = order_buckets(df, order, **kw)
+    items = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), entry.alias("e"))))
     pieces = (df.withColumn("_b", b)
                 .groupBy(key, "_b")
-                .agg(F.array_sort(F.array_distinct(F.collect_list(
-                    F.struct(F.col(order).alias("o"), entry.alias("e"))))).alias("_p")))
+                .agg(items.alias("_s"))
+                .withColumn("_p", F.filter("_s", lambda x, i: (i == 0) | (x["o"] != F.col("_s")[i - 1]["o"])))
+                .drop("_s"))
     g = pieces.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col("_b"), F.col("_p")))).alias("_ps"))
     flat = F.flatten(F.transform("_ps", lambda x: x["_p"]))
     return (g.withColumn("_all", flat)

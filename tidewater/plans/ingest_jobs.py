@@ -13,7 +13,7 @@ from tidewater.sources.tables import read_table
 
 
 def _lines(spark, base_dir):
-    return read_table(spark, base_dir, "reading_lines").dropDuplicates(["line_id"])
+    return read_table(spark, base_dir, "reading_lines").distinct()
 
 
 def _valid_lines(spark, base_dir, **kw):

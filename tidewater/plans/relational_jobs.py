@@ -154,8 +154,8 @@ SELECT seq, id, count, time FROM readings_once WHERE count >= 2"""
 
 def order_stream_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed a orders with amount above 2, together with feed b orders with amount below 2."""
-    o = read_table(spark, base_dir, "order_events").dropDuplicates(["event_id"])
     cols = ["event_id", "feed", "user_id", "product", "amount"]
+    o = read_table(spark, base_dir, "order_events").select(*cols).distinct()
     a = o.where((F.col("feed") == "a") & (F.col("amount") > 2)).select(*cols)
     b = o.where((F.col("feed") == "b") & (F.col("amount") < 2)).select(*cols)
     return a.unionByName(b)

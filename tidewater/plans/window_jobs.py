@@ -18,8 +18,9 @@ SELECT id, {ws} AS window_start, {ws} + INTERVAL {size} SECOND AS window_end,
 FROM {src} GROUP BY ALL"""
 
 
-def _valid_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    return one_per_delivery(valid_readings(read_table(spark, base_dir, "readings")))
+def _valid_once(spark: SparkSession, base_dir: str, clock: str = "rt") -> DataFrame:
+    v = valid_readings(read_table(spark, base_dir, "readings"))
+    return one_per_delivery(v.select("seq", "id", "count", "time", clock))
 
 
 def tumble_stats_sql(spark: SparkSession, base_dir: str, size_s: float = 10) -> DataFrame:
@@ -45,7 +46,7 @@ SELECT id, window_start, window_end, cnt, avg_count, total FROM (""" + _STATS_SQ
 
 def tumble_stats_proctime(spark: SparkSession, base_dir: str, size_s: float = 5, min_count: int = 2) -> DataFrame:
     """Statistics over processing-time (arrival) windows, readings with ``count >= min_count``."""
-    d = _valid_once(spark, base_dir).where(F.col("count") >= min_count)
+    d = _valid_once(spark, base_dir, clock="arrived_at").where(F.col("count") >= min_count)
     return tumbling_stats(d, ["id"], "arrived_at", size_s, order=("cnt", "avg_count", "total"))
 
 
