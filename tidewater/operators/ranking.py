@@ -24,7 +24,7 @@ def top_n(df: DataFrame, n: int, key: str = "id", value: str = "count", tie: str
 
 
 def row_number_by_value(df: DataFrame, key: str = "id", value: str = "count", tie: str = "seq",
-                        out: str = "row_num", **kw) -> DataFrame:
+                        out: str = "row_num", bucket=None, **kw) -> DataFrame:
     """Number each key's rows by ``value`` descending, earliest ``tie`` first.
 
     The position is a running row count in (value descending, tie) order, so
@@ -32,14 +32,14 @@ def row_number_by_value(df: DataFrame, key: str = "id", value: str = "count", ti
     task.  The piece of a row is (its negated value, its ``tie`` range).
     """
     from tidewater.operators.scan import order_buckets
-    tb = order_buckets(df, tie, **kw)
+    tb = bucket if bucket is not None else order_buckets(df, tie, **kw)
     d = df.withColumn("_neg", -F.col(value)).withColumn("_rb", F.struct(F.col("_neg"), tb.alias("t")))
     d = running(d, [key], ["_neg", tie], [Agg(out, "count", F.lit(1))], bucket="_rb", dedup_on=tie)
     return d.drop("_neg", "_rb")
 
 
 def top2_changelog(df: DataFrame, key: str = "id", value: str = "count", tie: str = "seq",
-                   payload: str = "time", **kw) -> DataFrame:
+                   payload: str = "time", bucket=None, **kw) -> DataFrame:
     """Keep the two largest-``value`` rows per key over arrival order and emit every change.
 
     For each row, in ``tie`` order per key, every rank in {1, 2} whose holder
@@ -52,8 +52,11 @@ def top2_changelog(df: DataFrame, key: str = "id", value: str = "count", tie: st
     holder is the larger of the champion that the current rank-1 holder
     displaced and the best row that arrived after it.
     """
+    from tidewater.operators.scan import order_buckets
     rank_key = F.struct(F.col(value).alias("v"), (-F.col(tie)).alias("neg"), F.col(payload).alias("p"))
-    d = df.withColumn("_k", rank_key)
+    b = bucket if bucket is not None else order_buckets(df, tie, **kw)
+    d = df.withColumn("_k", rank_key).withColumn("_tb", b)
+    kw = {"bucket": "_tb"}
     d = running(d, [key], [tie], [Agg("_a", "max", F.col("_k"), inclusive=False),
                                   Agg("_r1", "max", F.col("_k"))], dedup_on=tie, **kw)
     d = d.withColumn("_holder", -F.col("_r1.neg")).withColumn("_champ", F.col("_holder") == F.col(tie))
@@ -78,6 +81,6 @@ def top2_changelog(df: DataFrame, key: str = "id", value: str = "count", tie: st
     ).when(new_second, F.filter(F.array(F.when(b.isNotNull(), rec(False, 2, b)), rec(True, 2, k)),
                                 lambda x: x.isNotNull())
     ).otherwise(F.array())
-    out = d.select(F.col(tie).alias("change_seq"), F.col(key).alias("_key"), F.explode(events).alias("e"))
+    out = d.drop("_tb").select(F.col(tie).alias("change_seq"), F.col(key).alias("_key"), F.explode(events).alias("e"))
     return out.select("change_seq", "e.is_add", F.col("e.row_num").cast("int").alias("row_num"),
                       F.col("_key").alias(key), "e.seq", "e.count", "e.time")

@@ -65,13 +65,13 @@ def previous_lookups(df: DataFrame, key: str = "id", value: str = "count", stamp
 
 
 def running_count_ttl(df: DataFrame, ttl_s: float = 5.0, key: str = "id", order: str = "seq",
-                      clock: str = "arrived_at", out: str = "running_count", **kw) -> DataFrame:
+                      clock: str = "arrived_at", out: str = "running_count", bucket=None, **kw) -> DataFrame:
     """Running row count per key whose state expires ``ttl_s`` after its last write.
 
     The count restarts at 1 when the gap in ``clock`` to the key's previous
     row reaches the TTL; expired state is never returned.
     """
-    d = df.withColumn("_ttl_b", order_buckets(df, order, **kw))
+    d = df.withColumn("_ttl_b", bucket if bucket is not None else order_buckets(df, order, **kw))
     d = running(d, [key], [order], [Agg("_rn", "count", F.lit(1)), Agg("_prev_clock", "prev", F.col(clock))],
                 bucket="_ttl_b", dedup_on=order)
     ttl_us = int(round(ttl_s * 1_000_000))
@@ -84,7 +84,7 @@ def running_count_ttl(df: DataFrame, ttl_s: float = 5.0, key: str = "id", order:
 
 
 def key_history(df: DataFrame, entry, key: str = "id", order: str = "seq",
-                rows_per_bucket: int | None = None) -> DataFrame:
+                rows_per_bucket: int | None = None, bucket=None) -> DataFrame:
     """Per key: all entries in ``order`` as one array, with their number and the last order value.
 
     Entries are first gathered and sorted per (key, bucket of ``order``) in
@@ -93,7 +93,7 @@ def key_history(df: DataFrame, entry, key: str = "id", order: str = "seq",
     in one linear pass.
     """
     kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    b = order_buckets(df, order, **kw)
+    b = bucket if bucket is not None else order_buckets(df, order, **kw)
     items = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), entry.alias("e"))))
     pieces = (df.withColumn("_b", b)
                 .groupBy(key, "_b")

@@ -60,17 +60,30 @@ def sliding_stats(df: DataFrame, keys: list[str], time_col: str, size_s: float,
     return window_stats(assign_sliding(df, time_col, size_s, slide_s), keys, order=order)
 
 
+def time_buckets(df: DataFrame, time_col: str, rows_per_bucket: int | None = None) -> Column:
+    """Event-time buckets for :func:`sessionize`, sized from ``df`` (read it raw, so
+    the sizing pass does not recompute a derived plan).  Any bucketing that
+    rises with time is correct; sizing only balances the pieces."""
+    kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
+    if time_col not in df.columns:
+        from tidewater.functions.parsing import parse_event_time
+        df = df.select(parse_event_time("time").alias(time_col))
+    return order_buckets(df, time_col, **kw)
+
+
 def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_s: float, dedup_on: str | None = None,
-               tie: str = "seq", rows_per_bucket: int | None = None) -> DataFrame:
+               tie: str = "seq", rows_per_bucket: int | None = None, bucket=None) -> DataFrame:
     """Number each key's sessions: a new session starts when ``time_col`` exceeds the
     key's previous event time by more than ``gap_s`` (exactly the gap stays).
 
     Adds ``session_no``.  Both steps are running aggregates in event-time
     order, computed piecewise by :func:`running`, so a key with a very long
-    history is spread over many tasks instead of one.
+    history is spread over many tasks instead of one.  ``bucket`` must be
+    non-decreasing in ``time_col`` (see :func:`time_buckets`).
     """
     kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    bucket = order_buckets(df, time_col, **kw)
+    if bucket is None:
+        bucket = order_buckets(df, time_col, **kw)
     d = df.withColumn("_sess_bucket", bucket)
     order = [time_col, tie]
     d = running(d, keys, order, [Agg("_prev_t", "prev", F.col(time_col))], bucket="_sess_bucket",
@@ -84,9 +97,9 @@ def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_s: float, dedu
 
 def session_stats(df: DataFrame, keys: list[str], time_col: str, gap_s: float, value: str = "count",
                   dedup_on: str | None = "seq", order: tuple[str, ...] = ("cnt", "total", "avg_count"),
-                  rows_per_bucket: int | None = None) -> DataFrame:
+                  rows_per_bucket: int | None = None, bucket=None) -> DataFrame:
     """Per key and session: bounds ``[first time, last time + gap)`` and the stats."""
-    s = sessionize(df, keys, time_col, gap_s, dedup_on=dedup_on, rows_per_bucket=rows_per_bucket)
+    s = sessionize(df, keys, time_col, gap_s, dedup_on=dedup_on, rows_per_bucket=rows_per_bucket, bucket=bucket)
     g = s.groupBy(*keys, "session_no").agg(
         F.min(time_col).alias("session_start"),
         F.max(time_col).alias("_last"),
@@ -97,9 +110,11 @@ def session_stats(df: DataFrame, keys: list[str], time_col: str, gap_s: float, v
 
 
 def count_windows(df: DataFrame, keys: list[str], n: int, order: str = "seq", value: str = "count",
-                  dedup_on: str | None = "seq", rows_per_bucket: int | None = None) -> DataFrame:
+                  dedup_on: str | None = "seq", rows_per_bucket: int | None = None, bucket=None) -> DataFrame:
     """Consecutive groups of ``n`` rows per key in ``order``; only full groups are emitted."""
     kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
+    if bucket is not None:
+        kw["bucket"] = bucket
     d = running(df, keys, [order], [Agg("_rn", "count", F.lit(1))], dedup_on=dedup_on, **kw)
     d = d.withColumn("group_no", F.floor((F.col("_rn") - 1) / F.lit(n)).cast("long") + 1)
     g = d.groupBy(*keys, "group_no").agg(

@@ -16,6 +16,11 @@ def _lines(spark, base_dir):
     return read_table(spark, base_dir, "reading_lines").distinct()
 
 
+def _line_buckets(spark, base_dir):
+    from tidewater.plans.running_jobs import seq_buckets
+    return seq_buckets(spark, base_dir, "reading_lines", "line_id")
+
+
 def _valid_lines(spark, base_dir, **kw):
     return ingest.accepted(ingest.parse_reading_lines(_lines(spark, base_dir), **kw))
 
@@ -65,7 +70,8 @@ def split_union_reduce(spark: SparkSession, base_dir: str, threshold: int = 50)
     high, low = d.where(F.col("count") > threshold), d.where(F.col("count") <= threshold)
     merged = high.unionByName(low)
     r = running(merged, ["id"], ["line_id"], [Agg("max_count", "max", F.col("count")),
-                                              Agg("latest_time", "max", F.col("time"))])
+                                              Agg("latest_time", "max", F.col("time"))],
+                bucket=_line_buckets(spark, base_dir))
     label = F.concat(F.col("max_count").cast("string"), F.lit("--"), F.col("latest_time"))
     return r.select("line_id", "id", "max_count", "latest_time", label.alias("label"))
 
@@ -79,7 +85,8 @@ SELECT *, max_count::VARCHAR || '--' || latest_time AS label FROM r"""
 def keyed_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per id, number each valid line by arrival (1, 2, 3, ...)."""
     d = _valid_lines(spark, base_dir).select("line_id", "id")
-    r = running(d, ["id"], ["line_id"], [Agg("running_count", "count", F.lit(1))])
+    r = running(d, ["id"], ["line_id"], [Agg("running_count", "count", F.lit(1))],
+                bucket=_line_buckets(spark, base_dir))
     return r.select("line_id", "id", "running_count")
 
 
@@ -115,7 +122,7 @@ FROM s WHERE len(f) >= 3 AND f[1] = '001' AND regexp_full_match(f[2], '[+-]?[0-9
 
 def _tagged_lines(spark, base_dir, size_s):
     d = _valid_lines(spark, base_dir).select("line_id", "id", "count", "time", "rt")
-    return lateness.tag_lateness(d, size_s, order="line_id", dedup=False)
+    return lateness.tag_lateness(d, size_s, order="line_id", dedup=False, bucket=_line_buckets(spark, base_dir))
 
 
 def event_time_window(spark: SparkSession, base_dir: str, size_s: float = 10.0) -> DataFrame:

@@ -15,10 +15,16 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "readings")
 
 
+def seq_buckets(spark: SparkSession, base_dir: str, table: str = "readings", col: str = "seq"):
+    """Arrival-order buckets sized once from the raw table's order column."""
+    from tidewater.operators.scan import order_buckets
+    return order_buckets(read_table(spark, base_dir, table).select(col), col)
+
+
 def running_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per id, number readings 1, 2, 3 in arrival order (rows, not the count field)."""
     d = _readings(spark, base_dir).where(F.col("id").isNotNull()).select("seq", "id")
-    return running.running_row_count(d).select("seq", "id", "running_count")
+    return running.running_row_count(d, bucket=seq_buckets(spark, base_dir)).select("seq", "id", "running_count")
 
 
 RUNNING_ROW_COUNT_SQL = "WITH " + READINGS_ONCE_SQL + """
@@ -30,7 +36,7 @@ def running_count_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per id, the running BIGINT sum of count in arrival order."""
     d = (_readings(spark, base_dir).where(F.col("id").isNotNull() & F.col("count").isNotNull())
          .select("seq", "id", "count"))
-    return running.running_sum(d, "count").select("seq", "id", "running_total")
+    return running.running_sum(d, "count", bucket=seq_buckets(spark, base_dir)).select("seq", "id", "running_total")
 
 
 RUNNING_COUNT_SUM_SQL = "WITH " + READINGS_ONCE_SQL + """
@@ -44,7 +50,7 @@ def _valid(spark, base_dir):
 
 def rolling_max_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every valid reading, the id's largest count and latest time so far."""
-    return running.rolling_max_latest(_valid(spark, base_dir)).select("seq", "id", "max_count", "latest_time")
+    return running.rolling_max_latest(_valid(spark, base_dir), bucket=seq_buckets(spark, base_dir)).select("seq", "id", "max_count", "latest_time")
 
 
 ROLLING_MAX_LATEST_SQL = "WITH " + VALID_READINGS_SQL + """
@@ -54,7 +60,7 @@ FROM valid WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)""
 
 def rolling_max_first_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running maximum count per id, other fields taken from the id's first reading."""
-    d = running.rolling_max_first_fields(_valid(spark, base_dir))
+    d = running.rolling_max_first_fields(_valid(spark, base_dir), bucket=seq_buckets(spark, base_dir))
     return d.select("seq", "id", "max_count", F.col("first_time").alias("time"))
 
 
@@ -65,7 +71,7 @@ FROM valid WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)""
 
 def rolling_max_by_row(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every reading, the earlier-or-current reading of its id with the largest count."""
-    d = running.rolling_max_by_row(_valid(spark, base_dir))
+    d = running.rolling_max_by_row(_valid(spark, base_dir), bucket=seq_buckets(spark, base_dir))
     return d.select("seq", "id", "max_seq", F.col("max_count").alias("count"), F.col("max_time").alias("time"))
 
 
@@ -79,7 +85,7 @@ def previous_count_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reading, the id's previous count and when the id last had the current count."""
     d = (_readings(spark, base_dir).where(F.col("id").isNotNull() & F.col("count").isNotNull())
          .select("seq", "id", "count", "time"))
-    return running.previous_lookups(d).select("seq", "id", "count", "prev_count", "prev_time_same_count")
+    return running.previous_lookups(d, bucket=seq_buckets(spark, base_dir)).select("seq", "id", "count", "prev_count", "prev_time_same_count")
 
 
 PREVIOUS_COUNT_LOOKUP_SQL = "WITH " + READINGS_ONCE_SQL + """
@@ -91,7 +97,7 @@ FROM readings_once WHERE id IS NOT NULL AND count IS NOT NULL"""
 def running_count_ttl(spark: SparkSession, base_dir: str, ttl_s: float = 5.0) -> DataFrame:
     """Per-id running row count whose state expires after ``ttl_s`` of arrival time without a write."""
     d = _readings(spark, base_dir).where(F.col("id").isNotNull()).select("seq", "id", "arrived_at")
-    return running.running_count_ttl(d, ttl_s).select("seq", "id", "running_count")
+    return running.running_count_ttl(d, ttl_s, bucket=seq_buckets(spark, base_dir)).select("seq", "id", "running_count")
 
 
 RUNNING_COUNT_TTL_SQL = "WITH " + READINGS_ONCE_SQL + """,
@@ -107,7 +113,7 @@ def key_history_final(spark: SparkSession, base_dir: str) -> DataFrame:
     d = (_readings(spark, base_dir)
          .where(F.col("id").isNotNull() & F.col("count").isNotNull() & F.col("time").isNotNull()))
     entry = F.concat(F.col("id"), F.col("count").cast("string"), F.col("time"))
-    return running.key_history(d, entry)
+    return running.key_history(d, entry, bucket=seq_buckets(spark, base_dir))
 
 
 KEY_HISTORY_FINAL_SQL = "WITH " + READINGS_ONCE_SQL + """
@@ -117,7 +123,7 @@ FROM readings_once WHERE id IS NOT NULL AND count IS NOT NULL AND time IS NOT NU
 
 def row_number_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number each id's valid readings by count descending, earlier seq first on ties."""
-    d = ranking.row_number_by_value(_valid(spark, base_dir))
+    d = ranking.row_number_by_value(_valid(spark, base_dir), bucket=seq_buckets(spark, base_dir))
     return d.select("seq", "id", "count", "time", "row_num")
 
 
@@ -139,7 +145,7 @@ WHERE row_num <= 2"""
 
 def streaming_top2(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top-2-per-id changelog: retract and add messages for every change, in arrival order."""
-    return ranking.top2_changelog(_valid(spark, base_dir))
+    return ranking.top2_changelog(_valid(spark, base_dir), bucket=seq_buckets(spark, base_dir))
 
 
 def group_count_sum_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +154,7 @@ def group_count_sum_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
          .select("seq", "id", "count"))
     from tidewater.operators.scan import Agg, running as scan
     d = scan(d, ["id"], ["seq"], [Agg("n", "count", F.lit(1)), Agg("total", "sum", F.col("count"))],
-             dedup_on="seq")
+             dedup_on="seq", bucket=seq_buckets(spark, base_dir))
     old = F.struct(F.lit(False).alias("is_add"), (F.col("n") - 1).alias("n"),
                    (F.col("total") - F.col("count")).alias("total"))
     new = F.struct(F.lit(True).alias("is_add"), F.col("n").alias("n"), F.col("total").alias("total"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.readings import one_per_delivery, valid_readings
 from tidewater.operators.windows import (
-    assign_tumbling, count_windows, session_stats, sliding_stats, tumbling_stats,
+    assign_tumbling, count_windows, session_stats, sliding_stats, time_buckets, tumbling_stats,
 )
 from tidewater.plans.sql_common import READINGS_ONCE_SQL, VALID_READINGS_SQL, window_start_sql
 from tidewater.sources.tables import read_table
@@ -87,8 +87,10 @@ HOP_STATS_SQL = "WITH " + VALID_READINGS_SQL + _HOP_SQL.format(
 
 def session_stats_filtered(spark: SparkSession, base_dir: str, gap_s: float = 3, min_count: int = 2) -> DataFrame:
     """Session statistics per id, gap 3 s, over readings with ``count >= min_count``."""
-    d = valid_readings(read_table(spark, base_dir, "readings")).where(F.col("count") >= min_count)
-    return session_stats(d, ["id"], "rt", gap_s, order=("cnt", "avg_count", "total"))
+    raw = read_table(spark, base_dir, "readings")
+    d = valid_readings(raw).where(F.col("count") >= min_count)
+    return session_stats(d, ["id"], "rt", gap_s, order=("cnt", "avg_count", "total"),
+                         bucket=time_buckets(raw.select("time"), "rt"))
 
 
 _SESSION_SQL = """,
@@ -106,8 +108,8 @@ kept AS (SELECT * FROM valid WHERE count >= 2)""" + _SESSION_SQL.format(
 
 def session_stats_sql(spark: SparkSession, base_dir: str, gap_s: float = 10) -> DataFrame:
     """Session statistics per id with a 10 s gap over all valid readings."""
-    d = valid_readings(read_table(spark, base_dir, "readings"))
-    return session_stats(d, ["id"], "rt", gap_s)
+    raw = read_table(spark, base_dir, "readings")
+    return session_stats(valid_readings(raw), ["id"], "rt", gap_s, bucket=time_buckets(raw.select("time"), "rt"))
 
 
 SESSION_STATS_SQL = "WITH " + VALID_READINGS_SQL + _SESSION_SQL.format(
@@ -159,8 +161,9 @@ FROM valid GROUP BY ALL"""
 
 def count_window_sum(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Sums over consecutive groups of ``n`` readings per id in arrival order (full groups only)."""
+    from tidewater.plans.running_jobs import seq_buckets
     d = valid_readings(read_table(spark, base_dir, "readings"))
-    return count_windows(d, ["id"], n)
+    return count_windows(d, ["id"], n, bucket=seq_buckets(spark, base_dir))
 
 
 COUNT_WINDOW_SUM_SQL = "WITH " + VALID_READINGS_SQL + """,
