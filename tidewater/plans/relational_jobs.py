@@ -13,13 +13,14 @@ from tidewater.sources.tables import read_table
 _COLS = ["seq", "id", "count", "time"]
 
 
-def _once(spark, base_dir):
-    return one_per_delivery(read_table(spark, base_dir, "readings").select(*_COLS))
+def _once(spark, base_dir, cols=tuple(_COLS)):
+    """One row per delivery, with only ``cols`` (which must include seq) read and shuffled."""
+    return one_per_delivery(read_table(spark, base_dir, "readings").select(*cols))
 
 
 def group_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per id (null id as one group): the number of non-null count values."""
-    return _once(spark, base_dir).groupBy("id").agg(F.count("count").alias("n"))
+    return _once(spark, base_dir, ("seq", "id", "count")).groupBy("id").agg(F.count("count").alias("n"))
 
 
 GROUP_COUNT_SQL = "WITH " + READINGS_ONCE_SQL + """
@@ -28,7 +29,8 @@ SELECT id, count(count) AS n FROM readings_once GROUP BY id"""
 
 def group_count_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per id: number of readings and BIGINT sum of their counts."""
-    return aggregates.count_and_sum(_once(spark, base_dir).where(F.col("id").isNotNull()))
+    d = _once(spark, base_dir, ("seq", "id", "count")).where(F.col("id").isNotNull())
+    return aggregates.count_and_sum(d)
 
 
 GROUP_COUNT_SUM_SQL = "WITH " + READINGS_ONCE_SQL + """
