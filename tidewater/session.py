@@ -31,6 +31,14 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     if master:
         builder = builder.master(master)
     conf = dict(BASE_CONF)
+    # Python workers (stateful processors, pandas functions) import this
+    # package; point them at the folder holding it.  On a cluster the
+    # package is installed on the executors or shipped with --py-files.
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if here not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([here, *paths])
+    conf["spark.executorEnv.PYTHONPATH"] = os.environ["PYTHONPATH"]
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
