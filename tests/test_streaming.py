@@ -125,3 +125,19 @@ def test_restart_resumes_from_checkpoint(spark):
     got = spark.read.parquet(out)
     exp = running_jobs.rolling_max_latest(spark, _base())
     assert _rows(got, ["seq", "max_count", "latest_time"]) == _rows(exp, ["seq", "max_count", "latest_time"])
+
+
+def test_late_lines_tagged_exactly_on_a_stream(spark, staged):
+    from tidewater.operators import ingest
+    from tidewater.streaming import lateness as SL
+    root = tempfile.mkdtemp(prefix="tidewater-late-")
+    lines = _source(spark, os.path.join(staged, "lines"), READING_LINES_SCHEMA).dropDuplicates(["line_id"])
+    ok = ingest.accepted(ingest.parse_reading_lines(lines)).select("line_id", "id", "count", "time", "rt")
+    SL.tag_late_rows(ok, root + "/out", root + "/ck", order="line_id").awaitTermination()
+    got = SL.window_sums(spark, root + "/out")
+    exp = ingest_jobs.event_time_window(spark, _base())
+    cols = ["id", "window_start", "total", "time"]
+    assert _rows(got, cols) == _rows(exp, cols)
+    late = spark.read.parquet(root + "/out/late")
+    exp_late = ingest_jobs.event_time_late_lines(spark, _base())
+    assert _rows(late, ["line_id"]) == _rows(exp_late, ["line_id"])
