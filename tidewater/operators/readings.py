@@ -35,3 +35,10 @@ def valid_readings(df: DataFrame) -> DataFrame:
     """
     return (with_event_time(df)
             .where(F.col("id").isNotNull() & F.col("count").isNotNull() & F.col("rt").isNotNull()))
+
+
+def with_time_attributes(df: DataFrame, time_col: str = "time", event: str = "rt",
+                         processing: str = "pt") -> DataFrame:
+    """Add the event time (strictly parsed) and the processing time (the clock when
+    the row is processed; on a stream, the micro-batch time)."""
+    return with_event_time(df, time_col, event).withColumn(processing, F.current_timestamp())
