@@ -141,3 +141,13 @@ def test_late_lines_tagged_exactly_on_a_stream(spark, staged):
     late = spark.read.parquet(root + "/out/late")
     exp_late = ingest_jobs.event_time_late_lines(spark, _base())
     assert _rows(late, ["line_id"]) == _rows(exp_late, ["line_id"])
+
+
+def test_topic_csv_to_json_stream_equals_batch(spark, staged):
+    from tidewater.plans import ingest_jobs as IJ
+    from tidewater.streaming.topics import csv_to_json_messages
+    root = tempfile.mkdtemp(prefix="tidewater-topic-")
+    msgs = _source(spark, os.path.join(staged, "lines"), READING_LINES_SCHEMA).dropDuplicates(["line_id"])
+    out = _run(csv_to_json_messages(msgs), root, "json")
+    got = spark.read.parquet(out)
+    assert _rows(got, ["line_id", "value"]) == _rows(IJ.topic_csv_to_json(spark, _base()), ["line_id", "value"])
