@@ -232,3 +232,13 @@ g AS (SELECT id, {_PROC_WS} AS window_start, arg_min({{'s': seq, 'c': count, 't'
 SELECT id, window_start, window_start + INTERVAL 10 SECOND AS window_end, f.s AS first_seq, f.c AS first_count,
        f.t AS first_time, (epoch_us(window_start) // 1000)::VARCHAR || '===' || (epoch_us(window_start) // 1000 + 10000)::VARCHAR AS bounds
 FROM g"""
+
+
+def session_stats_stream(spark: SparkSession, base_dir: str, gap_s: int = 10) -> DataFrame:
+    """Session statistics per id as a stream forms them with a zero-delay shared
+    watermark: readings whose session would already have closed are dropped, and
+    closed sessions never reopen."""
+    from tidewater.operators.stream_sessions import stream_session_stats
+    from tidewater.plans.running_jobs import seq_buckets
+    v = valid_readings(read_table(spark, base_dir, "readings"))
+    return stream_session_stats(v, gap_s, seq_bucket=seq_buckets(spark, base_dir))
