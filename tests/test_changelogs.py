@@ -10,7 +10,7 @@ from tidewater.sources.tables import read_table
 
 
 def _simulate(rows):
-    """Reference model: process readings one by one, keeping a sorted top two per id."""
+    """Row-by-row model: process readings one by one, keeping a sorted top two per id."""
     top, log = {}, []
     for seq, key, count, time in sorted(rows):
         cur = top.get(key, [])

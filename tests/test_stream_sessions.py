@@ -12,7 +12,7 @@ from tidewater.sources.tables import read_table
 
 
 def _simulate(rows, gap):
-    """Reference model: readings in arrival order; W = largest earlier event time
+    """Row-by-row model of a stream processor: readings in arrival order; W = largest earlier event time
     of any key; sessions as [start, last, cnt, total]."""
     w, open_, out = None, defaultdict(list), []
     for seq, key, count, t in sorted(rows):
