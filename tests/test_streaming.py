@@ -151,3 +151,50 @@ def test_topic_csv_to_json_stream_equals_batch(spark, staged):
     out = _run(csv_to_json_messages(msgs), root, "json")
     got = spark.read.parquet(out)
     assert _rows(got, ["line_id", "value"]) == _rows(IJ.topic_csv_to_json(spark, _base()), ["line_id", "value"])
+
+
+class _FolderHash:
+    """Stand-in hash client for the test: one file per field, last write wins."""
+
+    def __init__(self, root):
+        self.root = root
+
+    def hset(self, name, field, value):
+        d = os.path.join(self.root, name)
+        os.makedirs(d, exist_ok=True)
+        with open(os.path.join(d, field.encode().hex()), "w") as f:
+            f.write(value)
+
+
+def test_hash_upsert_stream_keeps_state_across_restart(spark):
+    import glob
+    from tidewater.plans import sink_jobs
+    root = tempfile.mkdtemp(prefix="tidewater-hash-")
+    r = read_table(spark, _base(), "readings")
+    inbox = os.path.join(root, "in")
+    lo, hi = r.agg(F.min("seq"), F.max("seq")).first()
+    mid = (lo + hi) // 2
+    r.where(F.col("seq") <= mid).coalesce(1).write.parquet(os.path.join(inbox, "a"))
+    store = os.path.join(root, "hash")
+    src = _source(spark, inbox, READINGS_SCHEMA)
+    SJ.hash_upsert_stream(src, "readings", lambda: _FolderHash(store), os.path.join(root, "ck")).awaitTermination()
+    time.sleep(0.3)
+    r.where(F.col("seq") > mid).coalesce(1).write.parquet(os.path.join(inbox, "b"))
+    SJ.hash_upsert_stream(src, "readings", lambda: _FolderHash(store), os.path.join(root, "ck")).awaitTermination()
+    stored = {bytes.fromhex(os.path.basename(p)).decode(): open(p).read()
+              for p in glob.glob(os.path.join(store, "readings", "*"))}
+    exp = {x["field"]: x["value"] for x in sink_jobs.hash_updates(r).collect()}
+    assert stored == exp
+
+
+def test_latest_revisions_on_a_stream(spark, staged):
+    from tidewater.plans import lateness_jobs
+    from tidewater.streaming import lateness as SL
+    root = tempfile.mkdtemp(prefix="tidewater-rev-")
+    src = SJ.valid_stream(SJ.once_per_delivery(_source(spark, os.path.join(staged, "readings"), READINGS_SCHEMA)))
+    SL.tag_late_rows(src.select("seq", "id", "count", "time", "rt"), root + "/out", root + "/ck",
+                     grace_s=5).awaitTermination()
+    got = SL.latest_revisions(spark, root + "/out")
+    exp = lateness_jobs.window_sums_latest_revision(spark, _base())
+    cols = ["id", "window_start", "total", "revisions"]
+    assert _rows(got, cols) == _rows(exp, cols)

@@ -133,3 +133,18 @@ def wait_caught_up(q, timeout_s: float = 600.0, poll_s: float = 0.5) -> None:
             return
         time.sleep(poll_s)
     raise TimeoutError("stream did not catch up with its sources")
+
+
+def hash_upsert_stream(readings: DataFrame, name: str, client_factory, checkpoint: str, trigger: dict | None = None):
+    """Keep a hash of each id's running maximum count followed by its latest time.
+
+    A built-in streaming aggregate in update mode holds the per-id maxima in
+    the state store (kept across restarts by the checkpoint); every micro-batch
+    writes the changed ids with ``HSET``, last write winning.
+    """
+    from tidewater.sinks.keyvalue import foreach_batch_hash
+    v = valid_stream(readings)
+    agg = v.groupBy("id").agg(F.max("count").alias("_c"), F.max("time").alias("_t"))
+    rows = agg.select(F.col("id").alias("field"), F.concat(F.col("_c").cast("string"), F.col("_t")).alias("value"))
+    return (rows.writeStream.outputMode("update").foreachBatch(foreach_batch_hash(name, client_factory))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

@@ -91,3 +91,12 @@ def window_sums(spark, out_dir: str) -> DataFrame:
     return p.groupBy("id", "window_start", "window_end").agg(
         F.sum("partial_total").alias("total"),
         F.min_by("first_text", "first_order").alias("time"))
+
+
+def latest_revisions(spark, out_dir: str) -> DataFrame:
+    """The table an upsert keyed by (id, window) holds after every revision: the
+    non-late total and how many readings arrived within the allowed lateness."""
+    kept = spark.read.parquet(f"{out_dir.rstrip('/')}/on_time")
+    return kept.groupBy("id", "window_start").agg(
+        F.sum(F.col("count").cast("long")).alias("total"),
+        F.count(F.when(F.col("tag") == REVISION, F.lit(1))).alias("revisions"))
