@@ -198,3 +198,16 @@ def test_latest_revisions_on_a_stream(spark, staged):
     exp = lateness_jobs.window_sums_latest_revision(spark, _base())
     cols = ["id", "window_start", "total", "revisions"]
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_count_windows_and_changelog_streams_equal_batch(spark, staged):
+    from tidewater.plans import window_jobs
+    src = SJ.once_per_delivery(_source(spark, os.path.join(staged, "readings"), READINGS_SCHEMA))
+    out = _run(SJ.count_window_stream(SJ.valid_stream(src)), staged, "countwin")
+    cols = ["id", "group_no", "first_seq", "last_seq", "total"]
+    assert _rows(spark.read.parquet(out), cols) == _rows(window_jobs.count_window_sum(spark, _base()), cols)
+    src2 = SJ.once_per_delivery(_source(spark, os.path.join(staged, "readings"), READINGS_SCHEMA))
+    out2 = _run(SJ.count_sum_changelog_stream(src2.where("id IS NOT NULL AND count IS NOT NULL")), staged, "chlog")
+    cols2 = ["change_seq", "is_add", "id", "n", "total"]
+    exp = running_jobs.group_count_sum_changelog(spark, _base())
+    assert _rows(spark.read.parquet(out2), cols2) == _rows(exp, cols2)

@@ -148,3 +148,21 @@ def hash_upsert_stream(readings: DataFrame, name: str, client_factory, checkpoin
     rows = agg.select(F.col("id").alias("field"), F.concat(F.col("_c").cast("string"), F.col("_t")).alias("value"))
     return (rows.writeStream.outputMode("update").foreachBatch(foreach_batch_hash(name, client_factory))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def count_window_stream(readings: DataFrame, n: int = 3) -> DataFrame:
+    """Sums over consecutive groups of ``n`` readings per id, emitted as each group fills."""
+    return (readings.select("id", "seq", "count").groupBy("id")
+            .transformWithStateInPandas(keyed.CountWindowProcessor(n), keyed.COUNT_WINDOW_OUTPUT, "append", "None"))
+
+
+def count_sum_changelog_stream(readings: DataFrame) -> DataFrame:
+    """Per-id reading count and count sum as retract-old / add-new messages."""
+    r = running_stream(readings)
+    old = F.struct(F.lit(False).alias("is_add"), (F.col("running_count") - 1).alias("n"),
+                   (F.col("running_total") - F.col("count")).alias("total"))
+    new = F.struct(F.lit(True).alias("is_add"), F.col("running_count").alias("n"),
+                   F.col("running_total").alias("total"))
+    ev = F.when(F.col("running_count") > 1, F.array(old, new)).otherwise(F.array(new))
+    return (r.select(F.col("seq").alias("change_seq"), "id", F.explode(ev).alias("e"))
+             .select("change_seq", "e.is_add", "id", "e.n", "e.total"))

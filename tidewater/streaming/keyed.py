@@ -212,3 +212,38 @@ class ProcessingTimerProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+COUNT_WINDOW_OUTPUT = "id string, group_no long, first_seq long, last_seq long, total long"
+
+
+class CountWindowProcessor(StatefulProcessor):
+    """Consecutive groups of ``n`` rows per key in arrival order; a group is emitted
+    when it fills, and a partial group waits in state for the rest."""
+
+    def __init__(self, n: int = 3):
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("group", "group_no long, k long, first_seq long, total long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        d = _sorted_rows(rows, "seq")
+        if d.empty:
+            return
+        g, k, first, total = self.state.get() if self.state.exists() else (1, 0, None, 0)
+        out = []
+        for seq, count in zip(d["seq"], d["count"]):
+            if k == 0:
+                first, total = int(seq), 0
+            k += 1
+            total += int(count)
+            if k == self.n:
+                out.append((key[0], g, first, int(seq), total))
+                g, k, first, total = g + 1, 0, None, 0
+        self.state.update((g, k, first, total))
+        if out:
+            yield pd.DataFrame(out, columns=["id", "group_no", "first_seq", "last_seq", "total"])
+
+    def close(self) -> None:
+        pass
