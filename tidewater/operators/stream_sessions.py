@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.lateness import with_watermark
 from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_BUCKET_CONF, Agg, running
+from tidewater.session import checkpoint_root
 
 
 def _time_width_s(df: DataFrame, time_col: str, gap_s: int, rows_per_bucket: int | None) -> tuple[int, int]:
@@ -51,10 +52,18 @@ def stream_session_stats(valid: DataFrame, gap_s: int = 10, key: str = "id", tim
     """Per key: sessions as a stream forms them (see the module text), with
     ``cnt``, ``total`` and ``avg_count``.  ``valid`` holds readings with a key,
     a value and a whole-second event time; copies (same ``order``) are removed."""
+    # Time buckets are sized once from the input, so no later step re-runs a
+    # derived plan just to size its pieces.
+    lo, width = _time_width_s(valid, time_col, gap_s, rows_per_bucket)
     w = with_watermark(valid.select(order, key, value, time_col), time_col, order,
                        before="_w", after="_w_after", bucket=seq_bucket)
     sec = F.unix_seconds(time_col)
-    w = w.withColumn("_t", sec).drop("_w_after")
+    # The watermark-tagged rows feed four branches below; a reliable checkpoint
+    # (in the session's checkpoint folder) computes them once and cuts the
+    # lineage, so a lost executor re-reads them instead of recomputing the
+    # global running maximum.
+    checkpoint_root(valid.sparkSession)
+    w = w.withColumn("_t", sec).drop("_w_after").checkpoint(eager=True)
 
     # First arrival at or after each event-time second: suffix minimum over
     # the per-second table (bounded by the number of seconds spanned).
@@ -69,7 +78,6 @@ def stream_session_stats(valid: DataFrame, gap_s: int = 10, key: str = "id", tim
 
     # Earliest arrival among the kept readings after each one within gap:
     # same second and later arrival, or a later second up to gap ahead.
-    lo, width = _time_width_s(kept, time_col, gap_s, rows_per_bucket)
     b = F.floor((F.col("_t") - F.lit(lo)) / F.lit(width)).cast("long")
     base = kept.withColumn("_b", b).withColumn("_own", F.lit(True))
     halo = (base.where(F.col("_t") - F.lit(lo) - F.col("_b") * F.lit(width) <= gap_s)
@@ -78,16 +86,16 @@ def stream_session_stats(valid: DataFrame, gap_s: int = 10, key: str = "id", tim
     by_sec = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(1, gap_s)
     same_sec = Window.partitionBy(key, "_b", "_t").orderBy(order)
     both = both.withColumn("_m", F.least(F.min(order).over(by_sec), F.lead(order, 1).over(same_sec)))
-    kept = both.where("_own").drop("_own", "_b")
+    kept = both.where("_own").drop("_own")
     kept = kept.withColumn("_closed_first", F.coalesce(F.col("_m") > F.col("close_seq"), F.lit(False)) &
                            F.col("_m").isNotNull())
 
     # A session starts after a predecessor that is too far back or had closed.
     prev = F.struct(F.col("_t").alias("t"), F.col("_closed_first").alias("c"))
-    kept = running(kept, [key], ["_t", order], [Agg("_p", "prev", prev)], rows_per_bucket=rows_per_bucket)
+    kept = running(kept, [key], ["_t", order], [Agg("_p", "prev", prev)], bucket="_b")
     start = F.col("_p").isNull() | (F.col("_t") - F.col("_p.t") > gap_s) | F.col("_p.c")
     kept = kept.withColumn("_new", start.cast("int"))
-    kept = running(kept, [key], ["_t", order], [Agg("_sno", "sum", F.col("_new"))], rows_per_bucket=rows_per_bucket)
+    kept = running(kept, [key], ["_t", order], [Agg("_sno", "sum", F.col("_new"))], bucket="_b")
     g = kept.groupBy(key, "_sno").agg(
         F.min(time_col).alias("session_start"), F.max("_t").alias("_last"),
         F.count(F.lit(1)).alias("cnt"), F.sum(F.col(value).cast("long")).alias("total"))
