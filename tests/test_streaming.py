@@ -211,3 +211,19 @@ def test_count_windows_and_changelog_streams_equal_batch(spark, staged):
     cols2 = ["change_seq", "is_add", "id", "n", "total"]
     exp = running_jobs.group_count_sum_changelog(spark, _base())
     assert _rows(spark.read.parquet(out2), cols2) == _rows(exp, cols2)
+
+
+def test_routes_written_apart_on_a_stream(spark, staged):
+    from tidewater.plans import ingest_jobs as IJ
+    root = tempfile.mkdtemp(prefix="tidewater-routes-")
+    lines = _source(spark, os.path.join(staged, "lines"), READING_LINES_SCHEMA).dropDuplicates(["line_id"])
+    for q in IJ.write_routes(lines, root + "/out", root + "/ck"):
+        q.awaitTermination()
+    routes = spark.read.parquet(root + "/out/routes")
+    exp = IJ.side_output_routing(spark, _base())
+    cols = ["line_id", "id", "count", "time", "route"]
+    assert _rows(routes, cols) == _rows(exp, cols)
+    rejects = spark.read.parquet(root + "/out/rejects")
+    n_lines = read_table(spark, _base(), "reading_lines").select("line_id").distinct().count()
+    assert rejects.count() + routes.count() == n_lines
+    assert set(os.listdir(root + "/out/routes")) >= {"route=main", "route=low"}

@@ -173,3 +173,27 @@ WITH r AS (SELECT DISTINCT seq, time FROM readings),
 p AS (SELECT seq, time, CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
                              THEN try_strptime(time, '%Y-%m-%d %H:%M:%S') END AS rt FROM r)
 SELECT seq, time, rt, epoch_us(rt) // 1000 AS millis, rt IS NOT NULL AS ok FROM p"""
+
+
+def route_lines(lines: DataFrame, threshold: int = 30) -> tuple[DataFrame, DataFrame]:
+    """Parsed reading lines labelled ``main`` (count above the threshold) or ``low``,
+    and the lines that do not parse (with the reason).  Works on tables and streams."""
+    p = ingest.parse_reading_lines(lines, check_time=False)
+    route = F.when(F.col("count") > threshold, F.lit("main")).otherwise(F.lit("low"))
+    ok = ingest.accepted(p).select("line_id", "id", "count", "time", route.alias("route"))
+    return ok, ingest.rejected(p)
+
+
+def write_routes(lines: DataFrame, out_dir: str, checkpoint: str | None = None, threshold: int = 30):
+    """Write each route to its own output (``route=main``, ``route=low``) and the
+    unparseable lines to ``rejects``; on a stream, returns the two started queries."""
+    ok, bad = route_lines(lines, threshold)
+    if lines.isStreaming:
+        q1 = (ok.writeStream.format("parquet").partitionBy("route").option("path", f"{out_dir}/routes")
+              .option("checkpointLocation", f"{checkpoint}/routes").trigger(availableNow=True).start())
+        q2 = (bad.writeStream.format("parquet").option("path", f"{out_dir}/rejects")
+              .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
+        return q1, q2
+    ok.write.mode("errorifexists").partitionBy("route").parquet(f"{out_dir}/routes")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    return None
