@@ -227,3 +227,18 @@ def test_routes_written_apart_on_a_stream(spark, staged):
     n_lines = read_table(spark, _base(), "reading_lines").select("line_id").distinct().count()
     assert rejects.count() + routes.count() == n_lines
     assert set(os.listdir(root + "/out/routes")) >= {"route=main", "route=low"}
+
+
+def test_ingestion_stream_and_batch_agree(spark, staged):
+    from tidewater.plans import ingest_jobs as IJ
+    root = tempfile.mkdtemp(prefix="tidewater-ingest-")
+    lines = _source(spark, os.path.join(staged, "lines"), READING_LINES_SCHEMA).dropDuplicates(["line_id"])
+    for q in IJ.write_ingested(lines, root + "/stream", root + "/ck"):
+        q.awaitTermination()
+    IJ.write_ingested(read_table(spark, _base(), "reading_lines").distinct(), root + "/batch")
+    for name, cols in (("typed", ["line_id", "id", "count", "time", "rt"]), ("rejects", ["line_id", "value", "reason"])):
+        a = spark.read.parquet(f"{root}/stream/{name}")
+        b = spark.read.parquet(f"{root}/batch/{name}")
+        assert _rows(a, cols) == _rows(b, cols)
+    typed = spark.read.parquet(f"{root}/batch/typed")
+    assert _rows(typed, ["line_id"]) == _rows(IJ.ingest_reading_lines(spark, _base()), ["line_id"])

@@ -197,3 +197,19 @@ def write_routes(lines: DataFrame, out_dir: str, checkpoint: str | None = None,
     ok.write.mode("errorifexists").partitionBy("route").parquet(f"{out_dir}/routes")
     bad.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return None
+
+
+def write_ingested(lines: DataFrame, out_dir: str, checkpoint: str | None = None):
+    """Write the typed readings to ``typed`` and every other line with its reason to
+    ``rejects``; on a stream, returns the two started queries."""
+    p = ingest.parse_reading_lines(lines)
+    typed = ingest.accepted(p).select("line_id", "id", "count", "time", "rt", "arrived_at")
+    bad = ingest.rejected(p)
+    if lines.isStreaming:
+        return tuple(
+            d.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
+             .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
+            for name, d in (("typed", typed), ("rejects", bad)))
+    typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    return None
