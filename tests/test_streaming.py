@@ -242,3 +242,26 @@ def test_ingestion_stream_and_batch_agree(spark, staged):
         assert _rows(a, cols) == _rows(b, cols)
     typed = spark.read.parquet(f"{root}/batch/typed")
     assert _rows(typed, ["line_id"]) == _rows(IJ.ingest_reading_lines(spark, _base()), ["line_id"])
+
+
+def test_late_tagging_restart_neither_loses_nor_repeats(spark):
+    from tidewater.operators import ingest
+    from tidewater.streaming import lateness as SL
+    root = tempfile.mkdtemp(prefix="tidewater-late-restart-")
+    src_table = read_table(spark, _base(), "reading_lines")
+    lo, hi = src_table.agg(F.min("line_id"), F.max("line_id")).first()
+    mid = (lo + hi) // 2
+    inbox = os.path.join(root, "in")
+    src_table.where(F.col("line_id") <= mid).coalesce(1).write.parquet(os.path.join(inbox, "a"))
+
+    def run():
+        lines = _source(spark, inbox, READING_LINES_SCHEMA).dropDuplicates(["line_id"])
+        ok = ingest.accepted(ingest.parse_reading_lines(lines)).select("line_id", "id", "count", "time", "rt")
+        SL.tag_late_rows(ok, root + "/out", root + "/ck", order="line_id").awaitTermination()
+
+    run()
+    time.sleep(0.3)
+    src_table.where(F.col("line_id") > mid).coalesce(1).write.parquet(os.path.join(inbox, "b"))
+    run()
+    cols = ["id", "window_start", "total", "time"]
+    assert _rows(SL.window_sums(spark, root + "/out"), cols) == _rows(ingest_jobs.event_time_window(spark, _base()), cols)
