@@ -265,3 +265,19 @@ def test_late_tagging_restart_neither_loses_nor_repeats(spark):
     run()
     cols = ["id", "window_start", "total", "time"]
     assert _rows(SL.window_sums(spark, root + "/out"), cols) == _rows(ingest_jobs.event_time_window(spark, _base()), cols)
+
+
+def test_window_stats_from_tagged_streams(spark, staged):
+    from tidewater.operators import ingest
+    from tidewater.plans import lateness_jobs
+    from tidewater.streaming import lateness as SL
+    root = tempfile.mkdtemp(prefix="tidewater-wstats-")
+    lines = _source(spark, os.path.join(staged, "lines"), READING_LINES_SCHEMA).dropDuplicates(["line_id"])
+    ok = ingest.accepted(ingest.parse_reading_lines(lines)).select("line_id", "id", "count", "time", "rt")
+    SL.tag_late_rows(ok, root + "/lines", root + "/ck1", order="line_id").awaitTermination()
+    cols = ["id", "window_start", "window_end", "cnt", "total", "avg_count"]
+    assert _rows(SL.window_stats(spark, root + "/lines"), cols) == _rows(ingest_jobs.topic_window_stats(spark, _base()), cols)
+    src = SJ.valid_stream(SJ.once_per_delivery(_source(spark, os.path.join(staged, "readings"), READINGS_SCHEMA)))
+    SL.tag_late_rows(src.select("seq", "id", "count", "time", "rt"), root + "/readings", root + "/ck2").awaitTermination()
+    assert _rows(SL.window_stats(spark, root + "/readings"), cols) == \
+        _rows(lateness_jobs.tumble_stats_stream(spark, _base()), cols)

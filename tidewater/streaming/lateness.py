@@ -100,3 +100,12 @@ def latest_revisions(spark, out_dir: str) -> DataFrame:
     return kept.groupBy("id", "window_start").agg(
         F.sum(F.col("count").cast("long")).alias("total"),
         F.count(F.when(F.col("tag") == REVISION, F.lit(1))).alias("revisions"))
+
+
+def window_stats(spark, out_dir: str) -> DataFrame:
+    """Count, BIGINT sum and integer average per id and window over the on-time rows
+    a tagging stream wrote (late rows excluded)."""
+    kept = spark.read.parquet(f"{out_dir.rstrip('/')}/on_time").where(F.col("tag") == ON_TIME)
+    g = kept.groupBy("id", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(F.col("count").cast("long")).alias("total"))
+    return g.withColumn("avg_count", F.expr("total div cnt"))
