@@ -83,3 +83,11 @@ def test_hash_upsert_is_idempotent(spark):
     stored = {bytes.fromhex(os.path.basename(p)).decode(): open(p).read()
               for p in glob.glob(os.path.join(root, "readings", "*"))}
     assert stored == {r.field: r.value for r in rows.collect()}
+
+
+def test_console_output_is_labelled(spark, capsys):
+    from tidewater.sinks.console import labelled, print_result
+    d = read_table(spark, _base(), "readings").select("id", "count").limit(3)
+    assert labelled(d, "low").columns == ["label", "id", "count"]
+    assert print_result(d, "low") is None
+    assert "low" in capsys.readouterr().out
