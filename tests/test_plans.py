@@ -31,3 +31,20 @@ def test_filter_reaches_the_scan(spark):
 def test_top_n_is_limited_before_the_shuffle(spark):
     p = _plan(running_jobs.top2_per_id(spark, _base()))
     assert "WindowGroupLimit" in p
+
+
+def test_single_partition_steps_only_see_reduced_rows(spark):
+    """Global orderings (watermark, slot lookups) run over per-bucket or per-slot
+    aggregates, never over raw readings."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (lateness_jobs.watermark_progress, lateness_jobs.late_rows,
+                    lateness_jobs.window_context_watermark, running_jobs.rolling_max_by_row,
+                    running_jobs.streaming_top2, window_jobs.session_stats_sql):
+            lines = [ln.strip() for ln in _plan(job(spark, _base())).split("\n")]
+            for i, ln in enumerate(lines):
+                if "Exchange SinglePartition" in ln:
+                    below = next(x for x in lines[i + 1:] if "Sort " not in x and "Project " not in x)
+                    assert "HashAggregate" in below, (job.__name__, below)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
