@@ -281,3 +281,14 @@ def test_window_stats_from_tagged_streams(spark, staged):
     SL.tag_late_rows(src.select("seq", "id", "count", "time", "rt"), root + "/readings", root + "/ck2").awaitTermination()
     assert _rows(SL.window_stats(spark, root + "/readings"), cols) == \
         _rows(lateness_jobs.tumble_stats_stream(spark, _base()), cols)
+
+
+def test_delay_timers_register_once(spark, staged):
+    from tidewater.plans import lateness_jobs
+    root = tempfile.mkdtemp(prefix="tidewater-delay-")
+    src = SJ.once_per_delivery(_source(spark, os.path.join(staged, "readings"), READINGS_SCHEMA))
+    out = _run(SJ.delay_timer_stream(src), root, "delay", uses_clock=True)
+    as_of = read_table(spark, _base(), "readings").agg(F.unix_millis(F.max("arrived_at"))).first()[0]
+    reg = spark.read.parquet(out).where("NOT fired").where(F.col("due_ms") <= as_of)
+    exp = lateness_jobs.delay_timer_firings(spark, _base())
+    assert _rows(reg, ["id", "due_ms", "first_line_id"]) == _rows(exp, ["id", "due_ms", "first_seq"])

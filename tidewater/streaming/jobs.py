@@ -166,3 +166,12 @@ def count_sum_changelog_stream(readings: DataFrame) -> DataFrame:
     ev = F.when(F.col("running_count") > 1, F.array(old, new)).otherwise(F.array(new))
     return (r.select(F.col("seq").alias("change_seq"), "id", F.explode(ev).alias("e"))
              .select("change_seq", "e.is_add", "id", "e.n", "e.total"))
+
+
+def delay_timer_stream(readings: DataFrame, delay_ms: int = 5000) -> DataFrame:
+    """Processing-time timers at each reading's arrival plus ``delay_ms``; each distinct
+    (id, due) is registered once (``fired`` false) and reported when it fires."""
+    d = readings.where(F.col("id").isNotNull()).select(
+        "id", F.col("seq").alias("line_id"), (F.unix_millis("arrived_at") + F.lit(delay_ms)).alias("due_ms"))
+    return d.groupBy("id").transformWithStateInPandas(
+        keyed.ProcessingTimerProcessor(), keyed.TIMER_OUTPUT, "append", "ProcessingTime")

@@ -189,14 +189,17 @@ class ProcessingTimerProcessor(StatefulProcessor):
     reports each distinct timer once when it fires; timers already due fire at
     the next batch boundary.  Registration rows are emitted with ``fired`` false."""
 
+    def __init__(self, order: str = "line_id"):
+        self.order = order
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.first = handle.getMapState("first_line", "due long", "line long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        d = _sorted_rows(rows, "line_id")
+        d = _sorted_rows(rows, self.order)
         out = []
-        for line_id, due in zip(d.get("line_id", []), d.get("due_ms", [])):
+        for line_id, due in zip(d.get(self.order, []), d.get("due_ms", [])):
             due, line_id = int(due), int(line_id)
             if not self.first.containsKey((due,)):
                 self.first.updateValue((due,), (line_id,))
