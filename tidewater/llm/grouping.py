@@ -19,6 +19,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def gathered(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The batches of a partition joined to frames of about ``rows`` rows, none of them empty."""
+    waiting, length = [], 0
+    for frame in frames:
+        waiting.append(frame)
+        length += len(frame)
+        if length >= rows:
+            yield pd.concat(waiting, ignore_index=True)
+            waiting, length = [], 0
+    if length:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def small_side(df: DataFrame, name: str, rows: int = 1_000_000) -> DataFrame:
+    """The stored table, marked for broadcast only if it was counted to have at most ``rows`` (narrow) rows."""
+    table = stored(df, name)
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
 def in_tiles(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Cut every group into blocks of about ``size`` members and send each member to all pairs with its block.
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.grouping import stored
+from tidewater.llm.grouping import gathered, stored
 from tidewater.llm.words import pieces
 from tidewater.sources.tables import read_table
 
@@ -23,6 +23,7 @@ SYMBOLS = 64       # 0: beyond the text, 1: any rare character, then the most fr
 HIDDEN = 32
 ROUNDS = 4         # passes over the window counts, with the parts' networks averaged after each
 BATCH = 4096
+PART = 250_000     # window counts that one pass of the optimiser takes together
 SHAPES = {"left2": (SYMBOLS, HIDDEN), "left1": (SYMBOLS, HIDDEN), "right1": (SYMBOLS, HIDDEN),
           "right2": (SYMBOLS, HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, SYMBOLS), "prior": (SYMBOLS,)}
 
@@ -139,12 +140,10 @@ def fit(docs: DataFrame) -> dict:
         start, rate = flat, 0.01 / (1 + turn)
 
         def improve(frames: Iterator[pd.DataFrame], start=start, rate=rate) -> Iterator[pd.DataFrame]:
-            # Batches of rows are trained on one after another, so a part's size doesn't matter.
             own, total = start, 0
-            for frame in frames:
-                if len(frame):
-                    counts = frame["n"].to_numpy()
-                    own, total = train_part(own, frame["symbols"].to_numpy(), counts, rate), total + counts.sum()
+            for frame in gathered(frames, PART):
+                counts = frame["n"].to_numpy()
+                own, total = train_part(own, frame["symbols"].to_numpy(), counts, rate), total + counts.sum()
             if total:
                 yield pd.DataFrame({"i": np.arange(size), "value": own.astype("f8") * total, "n": float(total)})
 
