@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 import unicodedata
 from collections import deque
 from collections.abc import Iterator
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe
+from tidewater.llm.grouping import text_batches
 from tidewater.sources.tables import read_table
 
 # Words and token pairs that a Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 # Added to a letter's code point where it ends a word.
 WORD_END = 0x1000
 
@@ -81,24 +83,23 @@ def build_tables(vocabulary: dict) -> dict:
 def encode_word(word: str, tables: dict) -> list[int]:
     """Ids of one word, given as a string of vocabulary letters."""
     steps, fallback, ends, fits = (tables[k] for k in ("steps", "fallback", "ends", "fits"))
-    last, state = [""], 0
+    last, state, fitting = [""], 0, fits.get
     for i, letter in enumerate(word, 1):
         while state and letter not in steps[state]:
             state = fallback[state]
         state = steps[state].get(letter, 0)
         for length in ends[state]:
             token, before = word[i - length:i], last[i - length]
-            if before:
-                pair = (before, token)
-                fit = fits.get(pair)
-                if fit is None:
-                    fit = fits[pair] = bpe.merge(list(before + token), tables["ranks"]) == [before, token]
-                if not fit:
-                    continue
-            last.append(token)
-            break
+            if not before:
+                break
+            fit = fitting((before, token))
+            if fit is None:
+                fit = fits[before, token] = bpe.merge([*before, *token], tables["ranks"]) == [before, token]
+            if fit:
+                break
         else:
             raise ValueError(f"the vocabulary has no token for {letter!r}")
+        last.append(token)
     out, i = [], len(word)
     while i:
         out.append(tables["ids"][last[i]])
@@ -114,9 +115,9 @@ def lower(text: str) -> str:
 def encode(text: str, tables: dict) -> np.ndarray:
     """The ids of a whole text as little-endian unsigned 32-bit integers."""
     words, letters = tables["words"], tables["letters"]
-    if len(words) > REMEMBERED or len(tables["fits"]) > REMEMBERED:
-        words.clear()
-        tables["fits"].clear()
+    for remembered in (words, tables["fits"]):
+        if len(remembered) > REMEMBERED:
+            remembered.clear()
     special, pattern = bpe.specials_pattern(tables["specials"]), regex.compile(tables["pattern"])
     found, out = special.findall(text), []
     for i, part in enumerate(special.split(text)):
@@ -131,7 +132,8 @@ def encode(text: str, tables: dict) -> np.ndarray:
                         word = "".join([letters[b] for b in piece.encode()])
                         if tables["marks_end"]:
                             word = word[:-1] + chr(ord(word[-1]) + WORD_END)
-                        words[piece] = np.array(encode_word(word, tables), dtype="<u4").tobytes()
+                        found_ids = encode_word(word, tables)
+                        words[piece] = struct.pack(f"<{len(found_ids)}I", *found_ids)
                     ids[k] = words[piece]
         out += ids
     return np.frombuffer(b"".join(out), dtype="<u4")
@@ -164,7 +166,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
             names = ["n_tokens", "ids_sha256", "decoded_sha256", "token_ids"][:3 + keep_ids]
             yield pd.DataFrame(rows, columns=names)
 
-    return docs.select(F.col(id_col), encoded(F.col(text_col)).alias("e")).select(id_col, "e.*")
+    return text_batches(docs).select(F.col(id_col), encoded(F.col(text_col)).alias("e")).select(id_col, "e.*")
 
 
 def document_encodings(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

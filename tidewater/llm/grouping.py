@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_root, shared_dir
 
+# Text that a Python worker holds at a time.
+BATCH_BYTES = 4_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back: lineage ends there, whichever executors are lost."""
@@ -19,6 +22,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_batches(df: DataFrame) -> DataFrame:
+    """The same rows; from now on Spark hands rows to Python in batches of some megabytes, however long texts are."""
+    conf = df.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def gathered(frames: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
     """The batches of a partition joined to frames of about ``rows`` rows, none of them empty."""
     waiting, length = [], 0

@@ -19,7 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.grouping import clustered, components, in_tiles, linked_classes, roots, stored, whole_groups
+from tidewater.llm.grouping import (
+    clustered, components, in_tiles, linked_classes, roots, stored, text_batches, whole_groups,
+)
 from tidewater.llm.words import mixed, shingle_sets
 from tidewater.sources.tables import read_table
 
@@ -62,7 +64,7 @@ def fingerprint_texts(docs: DataFrame, id_col: str, text_col: str, words: int) -
                 })
 
     kind = dict(docs.select(id_col).dtypes)[id_col]
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
+    return text_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
         fingerprints, f"id {kind}, set_key long, tokens binary, members binary")
 
 

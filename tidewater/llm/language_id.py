@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.grouping import text_batches
 from tidewater.llm.words import BASE, mixed, pieces
 from tidewater.sources.tables import read_table
 
@@ -124,7 +125,7 @@ def add_language(docs: DataFrame, model: dict, text_col: str = "text") -> DataFr
         for texts in batches:
             yield pd.DataFrame([identify(t or "", shared.value, is_letter) for t in texts], columns=["lang", "score"])
 
-    found = docs.withColumn("lang_pred", predicted(F.col(text_col)))
+    found = text_batches(docs).withColumn("lang_pred", predicted(F.col(text_col)))
     return found.withColumn("score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe
+from tidewater.llm.grouping import text_batches
 from tidewater.sources.tables import read_table
 
 # Counts of merged pieces that a Python worker remembers before it starts afresh.
@@ -81,7 +82,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024,
         for texts in batches:
             yield pd.Series([count_text(t or "", tables, pattern, specials) for t in texts], dtype="int64")
 
-    counted = docs.select(
+    counted = text_batches(docs).select(
         F.col(id_col), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
         tokens(F.col(text_col)).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

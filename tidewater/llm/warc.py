@@ -40,7 +40,8 @@ def gzip_member(data: bytes) -> bytes:
 def build_record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
     """A response record, or a revisit of page ``refers_to`` that leaves the payload out."""
     revisit = refers_to is not None
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+            f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if revisit else http + payload
     fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:page:{page_id}>"),
               ("WARC-Date", date), ("Content-Type", "application/http; msgtype=response"),
