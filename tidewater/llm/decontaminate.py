@@ -33,7 +33,7 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def template_of(words: Column) -> Column:
+def template_of(words: Column, names: bool = True) -> Column:
     """The words in lower case, with placeholders for numbers, units and names.
 
     ``words`` must be a plain column: it is looked up again for every word.
@@ -43,7 +43,7 @@ def template_of(words: Column) -> Column:
         first, second = F.substring(word, 1, 1), F.substring(word, 2, 1)
         plain = F.lower(F.when(first.rlike(r"[.!?:;\n]"), F.regexp_replace(word, BEFORE, "")).otherwise(word))
         number = lambda w: F.substring(w, -1, 1).rlike(r"\p{N}")
-        name = (i > 0) & (F.lower(first) != first) & (F.upper(second) != second)
+        name = F.lit(names) & (i > 0) & (F.lower(first) != first) & (F.upper(second) != second)
         unit = plain.isin(UNITS) & (i > 0) & number(F.get(words, i - 1))
         return F.when(number(word), "<number>").when(unit, "<unit>").when(name, "<name>").otherwise(plain)
 
@@ -73,13 +73,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     as one text; equal items each give a row.  Other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("item_words")).filter(
-        F.size("item_words") >= LEAST_WORDS).distinct().withColumn("item_template", template_of(F.col("item_words")))
+        F.size("item_words") >= LEAST_WORDS).distinct().withColumns({
+            "item_template": template_of(F.col("item_words")),
+            # A text in capitals shows no names, so items are also looked for with their names spelled out.
+            "item_spelled": template_of(F.col("item_words"), names=False)})
     sizes = [row[0] for row in items.select(F.least(F.size("item_template"), F.lit(WINDOW))).distinct().collect()]
     own_size = F.least(F.size("item_template"), F.lit(WINDOW))
     windows = items.withColumn("w", F.explode(F.flatten(F.array(*(
-        F.when(own_size == size, windows_of(F.col("item_template"), [size])).otherwise(
-            F.array().cast("array<struct<place:int,window:bigint>>")) for size in sizes or [WINDOW])))))
-    windows = small_side(windows.select("item", F.col("w.place").alias("item_place"), "w.window"), "item-windows")
+        F.when(own_size == size, windows_of(F.col(form), [size])).otherwise(
+            F.array().cast("array<struct<place:int,window:bigint>>"))
+        for size in sizes or [WINDOW] for form in ("item_template", "item_spelled"))))))
+    windows = small_side(windows.select("item", F.col("w.place").alias("item_place"), "w.window").distinct(),
+                         "item-windows")
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     templates = texts.select("id", words_of(F.col("text")).alias("words")).select(
