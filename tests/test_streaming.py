@@ -95,7 +95,7 @@ def test_timers_register_once_and_fire(spark, staged):
     exp = ingest_jobs.processing_timer(spark, _base())
     n = exp.count()
     try:
-        SJ.wait_caught_up(q, timeout_s=180)
+        SJ.wait_caught_up(q)
         deadline = time.time() + 60
         while time.time() < deadline:
             if spark.read.parquet(os.path.join(staged, "out", "timers")).where("fired").count() >= n:

@@ -8,6 +8,14 @@ aggregates and state, timers, top-N with retractions, and delivery to
 files, topics, databases and key-value stores.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from tidewater.session import get_session, shared_dir
 
+# Python functions and stateful processors travel to the executors by value,
+# so that any session can run them, whether or not workers have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["get_session", "shared_dir"]

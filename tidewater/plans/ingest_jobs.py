@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ingest, lateness
 from tidewater.operators.scan import Agg, running
-from tidewater.operators.windows import window_stats
 from tidewater.plans.sql_common import READING_LINES_PARSED_SQL, window_start_sql
-from tidewater.sources.tables import read_table
+from tidewater.session import shared_dir
+from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming import lateness as late_stream
+from tidewater.streaming.jobs import run_to_end
 
 
 def _lines(spark, base_dir):
@@ -125,11 +127,18 @@ def _tagged_lines(spark, base_dir, size_s):
     return lateness.tag_lateness(d, size_s, order="line_id", dedup=False, bucket=_line_buckets(spark, base_dir))
 
 
+def _tagged_stream(spark, base_dir, name, size_s):
+    """Run the lines as a stream: lines that don't parse into one folder, tagged readings into another, returned."""
+    parsed = ingest.parse_reading_lines(stream_table(spark, base_dir, "reading_lines"))
+    rejects = shared_dir(spark, f"{name}-rejects")
+    run_to_end(ingest.rejected(parsed).dropDuplicates(["line_id"]), f"{rejects}/lines", f"{rejects}/checkpoint")
+    valid = ingest.accepted(parsed).select("line_id", "id", "count", "time", "rt")
+    return late_stream.tagged_to_end(valid, name, size_s, order="line_id")
+
+
 def event_time_window(spark: SparkSession, base_dir: str, size_s: float = 10.0) -> DataFrame:
-    """On-time window sums per id from reading lines; late lines never enter a sum."""
-    on = _tagged_lines(spark, base_dir, size_s).where(F.col("tag") == lateness.ON_TIME)
-    return on.groupBy("id", "window_start", "window_end").agg(
-        F.sum(F.col("count").cast("long")).alias("total"), F.min_by("time", "line_id").alias("time"))
+    """On-time window sums per id over the stream of reading lines; late and rejected lines are written apart."""
+    return late_stream.window_sums(spark, _tagged_stream(spark, base_dir, "line-windows", size_s)).drop("first_order")
 
 
 _LINES_WM_SQL = READING_LINES_PARSED_SQL + """,
@@ -148,9 +157,8 @@ def event_time_late_lines(spark: SparkSession, base_dir: str, size_s: float = 10
 
 
 def topic_window_stats(spark: SparkSession, base_dir: str, size_s: float = 10.0) -> DataFrame:
-    """Window count, sum and integer average per id from topic messages, late ones dropped."""
-    on = _tagged_lines(spark, base_dir, size_s).where(F.col("tag") == lateness.ON_TIME)
-    return window_stats(on, ["id"])
+    """Window count, sum and integer average per id over a stream of messages; late and rejected ones are written apart."""
+    return late_stream.window_stats(spark, _tagged_stream(spark, base_dir, "topic-windows", size_s))
 
 
 TOPIC_WINDOW_STATS_SQL = "WITH " + _LINES_WM_SQL + """

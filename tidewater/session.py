@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Holds the state of keyed stream processors.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings every job relies on: event times are read as UTC, adaptive
 # execution re-plans shuffles at runtime (partition coalescing, skew
 # splitting, broadcast conversion from measured sizes), and Python UDFs
@@ -19,8 +22,7 @@ BASE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
 }
 
 
@@ -52,9 +54,9 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the SQL warehouse is
-    registered instead, so that lineage cuts and job outputs land on the
-    same storage the warehouse uses rather than on a machine-local disk.
+    When a local session names none, a folder under the SQL warehouse is
+    registered instead.  On a cluster the setting is required, since a default
+    warehouse may lie on one machine's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -11,10 +11,10 @@ def labelled(df: DataFrame, label: str, col: str = "label") -> DataFrame:
     return df.select(F.lit(label).alias(col), *df.columns)
 
 
-def print_result(df: DataFrame, label: str | None = None, n: int = 20):
-    """Print a table (``show``) or start a console stream for a streaming DataFrame."""
+def print_result(df: DataFrame, label: str | None = None, n: int | None = None):
+    """Print a table (``show``) or start a console stream; all rows, or the first ``n`` (of each micro-batch)."""
     d = labelled(df, label) if label else df
     if d.isStreaming:
-        return d.writeStream.format("console").option("truncate", "false").start()
-    d.show(n, truncate=False)
+        return d.writeStream.format("console").option("truncate", "false").option("numRows", n or 2**31 - 1).start()
+    d.show(n or d.count() or 1, truncate=False)
     return None

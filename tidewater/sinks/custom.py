@@ -9,8 +9,9 @@ what it wrote before instead of writing it twice.
 from __future__ import annotations
 
 import json
-import os
+from datetime import datetime, timezone
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 
@@ -43,7 +44,8 @@ def deliver(df: DataFrame, writer, checkpoint: str | None = None):
 
 class JsonLinesFolderWriter:
     """Example writer: each partition and epoch becomes one JSON-lines file in a
-    folder on shared storage; a replayed epoch replaces its own file."""
+    folder on shared storage, given as a URI; a replayed epoch replaces its own
+    file.  Timestamps are written in UTC."""
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -52,21 +54,25 @@ class JsonLinesFolderWriter:
         self._final = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:05d}.jsonl")
-        self._tmp = self._final + ".inprogress"
-        self._f = open(self._tmp, "w", encoding="utf-8")
+        self._fs, folder = FileSystem.from_uri(self.folder)
+        self._fs.create_dir(folder)
+        name = f"part-{epoch_id:06d}-{partition_id:05d}.jsonl"
+        # Spark's readers leave out files whose names begin with a dot.
+        self._final, self._tmp = f"{folder}/{name}", f"{folder}/.{name}"
+        self._f = self._fs.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
         d = row.asDict()
         for k, v in d.items():
-            if hasattr(v, "isoformat"):
+            if isinstance(v, datetime):
+                d[k] = v.astimezone(timezone.utc).isoformat()
+            elif hasattr(v, "isoformat"):
                 d[k] = v.isoformat()
-        self._f.write(json.dumps(d, ensure_ascii=False) + "\n")
+        self._f.write((json.dumps(d, ensure_ascii=False) + "\n").encode())
 
     def close(self, error) -> None:
         if self._f is not None:
             self._f.close()
             if error is None:
-                os.replace(self._tmp, self._final)
+                self._fs.move(self._tmp, self._final)

@@ -22,7 +22,7 @@ def write_rows(df: DataFrame, url: str, table: str, properties: dict | None = No
 def existing_keys(spark: SparkSession, url: str, table: str, key: str, properties: dict | None = None,
                   num_partitions: int = 1, lower: int | None = None, upper: int | None = None) -> DataFrame:
     """The key column already in ``table``; a numeric key can be read in parallel ranges."""
-    r = spark.read.format("jdbc").option("url", url).option("query", f"SELECT {key} FROM {table}")
+    r = spark.read.format("jdbc").option("url", url).option("dbtable", f"(SELECT {key} FROM {table}) held")
     for k, v in (properties or {}).items():
         r = r.option(k, v)
     if num_partitions > 1 and lower is not None and upper is not None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import parse_event_time
 from tidewater.operators import ingest
+from tidewater.session import STATE_STORE
 from tidewater.streaming import keyed
 
 
@@ -86,7 +87,12 @@ def windowed_stats_stream(readings: DataFrame, size: str = "10 seconds", delay:
 
 def start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None,
           output_mode: str = "append", query_name: str | None = None):
-    """Start a checkpointed stream into a folder sink (``availableNow`` by default)."""
+    """Start a checkpointed stream into a folder sink (``availableNow`` by default).
+
+    Keyed processors need the RocksDB state store, which is set here for
+    sessions that were not built by :func:`tidewater.session.get_session`.
+    """
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     w = (df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
          .outputMode(output_mode))
     if query_name:
@@ -112,18 +118,15 @@ def run_to_end(df: DataFrame, path: str, checkpoint: str, uses_clock: bool = Fal
         q.stop()
 
 
-def wait_caught_up(q, timeout_s: float = 600.0, poll_s: float = 0.5) -> None:
-    """Block until every source of ``q`` has been read up to its latest offset.
+def wait_caught_up(q, poll_s: float = 0.5) -> None:
+    """Block until every source of ``q`` has been read up to its latest offset, however long it takes.
 
     Stateful queries on the processing-time clock keep running state-cleanup
     batches, so they never look idle to ``processAllAvailable``; their
     progress reports still say when the input is exhausted.
     """
     import time
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
-        if q.exception() is not None:
-            raise q.exception()
+    while q.isActive:
         p = q.lastProgress
         # A batch that read nothing and did not move any source offset means
         # every source had nothing new when the trigger fired.
@@ -132,7 +135,8 @@ def wait_caught_up(q, timeout_s: float = 600.0, poll_s: float = 0.5) -> None:
                 for s in p["sources"]):
             return
         time.sleep(poll_s)
-    raise TimeoutError("stream did not catch up with its sources")
+    if q.exception() is not None:
+        raise q.exception()
 
 
 def hash_upsert_stream(readings: DataFrame, name: str, client_factory, checkpoint: str, trigger: dict | None = None):

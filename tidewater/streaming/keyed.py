@@ -114,14 +114,14 @@ TTL_OUTPUT = "seq long, id string, running_count long"
 
 class ArrivalTtlCountProcessor(StatefulProcessor):
     """Running row count per key that restarts at 1 when the gap in arrival time to
-    the key's previous row reaches the TTL.  The state store also evicts the key
-    after the TTL of wall-clock time without a write."""
+    the key's previous row reaches the TTL.  Only arrival times decide, so the
+    speed at which batches are processed changes nothing."""
 
     def __init__(self, ttl_ms: int = 5000):
         self.ttl_ms = ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("count", "n long, last_us long", ttlDurationMs=self.ttl_ms)
+        self.state = handle.getValueState("count", "n long, last_us long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         d = _sorted_rows(rows, "seq")

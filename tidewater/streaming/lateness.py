@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import add_seconds
 from tidewater.operators.lateness import LATE, ON_TIME, REVISION, with_watermark
 from tidewater.operators.windows import assign_tumbling
+from tidewater.session import shared_dir
 
 
 class LateRowTagger:
@@ -36,10 +37,7 @@ class LateRowTagger:
     def _carried(self, spark, batch_id: int):
         if batch_id == 0:
             return None
-        try:
-            wm = spark.read.parquet(f"{self.out}/watermark")
-        except Exception:
-            return None
+        wm = spark.read.parquet(f"{self.out}/watermark")  # the first batch has written it
         row = wm.where(F.col("batch_id") < batch_id).agg(F.max("max_time")).first()
         return row[0] if row else None
 
@@ -84,13 +82,24 @@ def tag_late_rows(stream: DataFrame, out_dir: str, checkpoint: str, size_s: floa
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def tagged_to_end(stream: DataFrame, name: str, size_s: float = 10.0, grace_s: float = 0.0, order: str = "seq") -> str:
+    """Tag everything a stream of valid rows has now, and return the folder that holds the outputs.
+
+    Copies of a delivery are dropped, also across batches.
+    """
+    out = shared_dir(stream.sparkSession, name)
+    once = stream.dropDuplicates([order])
+    tag_late_rows(once, out, f"{out}/checkpoint", size_s, grace_s, order).awaitTermination()
+    return out
+
+
 def window_sums(spark, out_dir: str) -> DataFrame:
     """On-time window sums per id: the per-batch partials added up, with the time
     text of the window's first on-time row."""
     p = spark.read.parquet(f"{out_dir.rstrip('/')}/window_partials")
     return p.groupBy("id", "window_start", "window_end").agg(
         F.sum("partial_total").alias("total"),
-        F.min_by("first_text", "first_order").alias("time"))
+        F.min_by("first_text", "first_order").alias("time"), F.min("first_order").alias("first_order"))
 
 
 def latest_revisions(spark, out_dir: str) -> DataFrame:
