@@ -38,7 +38,8 @@ def test_row_sink_delivers_every_reading_once(spark):
     deliver(r, JsonLinesFolderWriter(folder))
     deliver(r, JsonLinesFolderWriter(folder))
     back = spark.read.schema(READINGS_SCHEMA).json(folder)
-    assert sorted(x["seq"] for x in back.collect()) == sorted(x["seq"] for x in r.collect())
+    columns = ["seq", "count", "arrived_at"]
+    assert sorted(map(str, back.select(columns).collect())) == sorted(map(str, r.select(columns).collect()))
 
 
 def test_keyed_process_counts_and_reminds(spark):

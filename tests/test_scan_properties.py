@@ -42,3 +42,12 @@ def test_running_matches_cumulative(spark, rows, repeats, width):
         e = exp[r.seq]
         assert (r.n, norm(r.s), norm(r.mx), norm(r.mn_excl), norm(r.first_v), norm(r.prev_v)) == \
             tuple(None if x is None or x != x else int(x) for x in e), (r, e)
+
+
+def test_far_off_value_leaves_pieces_small(spark):
+    from tidewater.operators.scan import order_buckets
+    rows = spark.range(5000).selectExpr("id AS seq").union(spark.createDataFrame([(10**15,), (-10**12,)], "seq long"))
+    pieces = rows.select("seq", order_buckets(rows, "seq", 500).alias("piece"))
+    assert pieces.groupBy("piece").count().agg({"count": "max"}).first()[0] <= 1000
+    in_order = [r.piece for r in pieces.orderBy("seq").collect()]
+    assert in_order == sorted(in_order)

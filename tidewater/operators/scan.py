@@ -62,9 +62,11 @@ def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = N
     """A bucket column that cuts ``order_col`` into contiguous ranges of about
     ``rows_per_bucket`` rows each.
 
-    One small aggregate (minimum, maximum, row count) sizes the ranges; the
-    bucket of a row then depends on the row alone, so recomputing any part
-    of a job after a lost executor gives the same buckets.
+    The ranges are sized from the row count and from quantiles that halve the
+    rest towards both ends, down to one bucket's share.  A few values far off
+    (a reading dated centuries ahead) thus widen only the outermost range.
+    The bucket of a row depends on the row alone, so recomputing any part of
+    a job after a lost executor gives the same buckets.
     """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
@@ -75,8 +77,19 @@ def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = N
     if not n:
         return F.lit(0).cast("long")
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((v - F.lit(lo)) / F.lit(width)).cast("long") if width > 1 else (v - F.lit(lo))
+    if buckets == 1:
+        return F.floor((v - F.lit(lo)) / F.lit(hi - lo + 1)).cast("long")
+    halvings = range(1, min(16, math.ceil(math.log2(buckets)) + 1) + 1)
+    shares = sorted({2.0 ** -k for k in halvings} | {1 - 2.0 ** -k for k in halvings})
+    marks = df.agg(F.percentile_approx(v, shares, 100_000)).first()[0]
+    bucket, first = F.lit(0).cast("long"), 0
+    for low, high, share in zip([lo, *marks], [*marks, hi + 1], [b - a for a, b in zip([0, *shares], [*shares, 1])]):
+        if high > low:
+            width = max(1, math.ceil((high - low) / math.ceil(share * buckets)))
+            place = F.floor((v - F.lit(low)) / F.lit(width)) if width > 1 else v - F.lit(low)
+            bucket = F.when(v >= low, place.cast("long") + first).otherwise(bucket)
+            first += (high - low - 1) // width + 1
+    return bucket
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],

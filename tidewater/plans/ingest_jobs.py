@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import ingest, lateness
-from tidewater.operators.scan import Agg, running
+from tidewater.operators import ingest, lateness, routing
+from tidewater.operators.scan import Agg
 from tidewater.plans.sql_common import READING_LINES_PARSED_SQL, window_start_sql
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import lateness as late_stream
-from tidewater.streaming.jobs import run_to_end
+from tidewater.streaming.jobs import run_to_end, written_outputs
+from tidewater.streaming.running import running_to_end
 
 
 def _lines(spark, base_dir):
     return read_table(spark, base_dir, "reading_lines").distinct()
 
 
+def _line_stream(spark, base_dir):
+    """The lines as they arrive, each delivery once."""
+    return stream_table(spark, base_dir, "reading_lines").dropDuplicates(["line_id"])
+
+
 def _line_buckets(spark, base_dir):
     from tidewater.plans.running_jobs import seq_buckets
     return seq_buckets(spark, base_dir, "reading_lines", "line_id")
@@ -28,8 +34,10 @@ def _valid_lines(spark, base_dir, **kw):
 
 
 def ingest_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed readings from raw lines: line_id, id, count, time, rt, arrived_at."""
-    return _valid_lines(spark, base_dir).select("line_id", "id", "count", "time", "rt", "arrived_at")
+    """Typed readings from the stream of raw lines; lines that fail go to a rejects table with the reason."""
+    parsed = ingest.parse_reading_lines(_line_stream(spark, base_dir))
+    typed = ingest.accepted(parsed).select("line_id", "id", "count", "time", "rt", "arrived_at")
+    return written_outputs("ingested-lines", typed=typed, rejects=ingest.rejected(parsed))["typed"]
 
 
 def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,9 +50,10 @@ SELECT line_id, id, count, time, rt, arrived_at::TIMESTAMP AS arrived_at FROM li
 
 
 def ingest_spaced_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed readings from space-separated ``id count [tag]`` lines."""
-    p = ingest.parse_spaced_lines(_lines(spark, base_dir))
-    return ingest.accepted(p).select("line_id", "id", "count", "tag")
+    """Typed readings from a stream of space-separated ``id count [tag]`` lines; other lines are quarantined."""
+    parsed = ingest.parse_spaced_lines(_line_stream(spark, base_dir))
+    typed = ingest.accepted(parsed).select("line_id", "id", "count", "tag")
+    return written_outputs("spaced-lines", typed=typed, quarantine=ingest.rejected(parsed))["typed"]
 
 
 INGEST_SPACED_LINES_SQL = """
@@ -55,10 +64,14 @@ FROM s WHERE len(f) >= 2 AND f[1] <> '' AND regexp_full_match(f[2], '[+-]?[0-9]+
 
 
 def side_output_routing(spark: SparkSession, base_dir: str, threshold: int = 30) -> DataFrame:
-    """Parsed lines routed to ``main`` when count exceeds the threshold, else ``low``."""
-    d = _valid_lines(spark, base_dir, check_time=False)
-    route = F.when(F.col("count") > threshold, F.lit("main")).otherwise(F.lit("low"))
-    return d.select("line_id", "id", "count", "time", route.alias("route"))
+    """A stream of lines routed to the ``main`` output when count exceeds the threshold, else to ``low``.
+
+    Lines that don't parse go to a quarantine of their own; the result holds both routes.
+    """
+    routed, rejects = route_lines(_line_stream(spark, base_dir), threshold)
+    main, low = (routed.where(F.col("route") == name) for name in ("main", "low"))
+    outputs = written_outputs("routed-lines", main=main, low=low, quarantine=rejects)
+    return outputs["main"].unionByName(outputs["low"])
 
 
 SIDE_OUTPUT_ROUTING_SQL = "WITH " + READING_LINES_PARSED_SQL + """
@@ -67,13 +80,12 @@ FROM lines_typed WHERE nf >= 3 AND cnt IS NOT NULL"""
 
 
 def split_union_reduce(spark: SparkSession, base_dir: str, threshold: int = 50) -> DataFrame:
-    """Split at the threshold, merge both routes, keep a running max count and latest time per id."""
-    d = _valid_lines(spark, base_dir).select("line_id", "id", "count", "time")
-    high, low = d.where(F.col("count") > threshold), d.where(F.col("count") <= threshold)
-    merged = high.unionByName(low)
-    r = running(merged, ["id"], ["line_id"], [Agg("max_count", "max", F.col("count")),
-                                              Agg("latest_time", "max", F.col("time"))],
-                bucket=_line_buckets(spark, base_dir))
+    """Label the stream of lines by route and keep a running max count and latest time per id over both routes."""
+    d = ingest.accepted(ingest.parse_reading_lines(_line_stream(spark, base_dir)))
+    merged = routing.label_by_threshold(d, "count", threshold, "high", "low", "route").select(
+        "line_id", "id", "count", "time", "route")
+    r = running_to_end(merged, "split-union", "id", "line_id", [
+        Agg("max_count", "max", F.col("count")), Agg("latest_time", "max", F.col("time"))])
     label = F.concat(F.col("max_count").cast("string"), F.lit("--"), F.col("latest_time"))
     return r.select("line_id", "id", "max_count", "latest_time", label.alias("label"))
 
@@ -85,10 +97,10 @@ SELECT *, max_count::VARCHAR || '--' || latest_time AS label FROM r"""
 
 
 def keyed_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per id, number each valid line by arrival (1, 2, 3, ...)."""
-    d = _valid_lines(spark, base_dir).select("line_id", "id")
-    r = running(d, ["id"], ["line_id"], [Agg("running_count", "count", F.lit(1))],
-                bucket=_line_buckets(spark, base_dir))
+    """Per id, number each valid line of the stream by arrival (1, 2, 3, ...); the numbered rows are its history."""
+    d = ingest.accepted(ingest.parse_reading_lines(_line_stream(spark, base_dir))).select(
+        "line_id", "id", "count", "time")
+    r = running_to_end(d, "keyed-state", "id", "line_id", [Agg("running_count", "count", F.lit(1))])
     return r.select("line_id", "id", "running_count")
 
 
@@ -108,11 +120,12 @@ SELECT id, epoch_us(rt) // 1000 AS due_ms, min(line_id) AS first_line_id FROM li
 
 
 def topic_csv_to_json(spark: SparkSession, base_dir: str, wanted_id: str = "001") -> DataFrame:
-    """CSV messages of one id re-encoded as compact JSON objects."""
-    p = ingest.parse_reading_lines(_lines(spark, base_dir), count_type="bigint", check_time=False)
+    """A stream of CSV messages of one id written as compact JSON objects; messages that don't parse are quarantined."""
+    p = ingest.parse_reading_lines(_line_stream(spark, base_dir), count_type="bigint", check_time=False)
     d = ingest.accepted(p).where(F.col("id") == wanted_id)
     value = F.to_json(F.struct("id", "count", "time"), {"ignoreNullFields": "false"})
-    return d.select("line_id", value.alias("value"))
+    messages = d.select("line_id", value.alias("value"))
+    return written_outputs("json-messages", messages=messages, quarantine=ingest.rejected(p))["messages"]
 
 
 TOPIC_CSV_TO_JSON_SQL = """
@@ -166,6 +179,25 @@ SELECT id, window_start, window_end, count(*)::BIGINT AS cnt, sum(count)::BIGINT
        (sum(count) // count(*))::BIGINT AS avg_count FROM lon GROUP BY ALL"""
 
 
+def measure_lines_sum(spark: SparkSession, base_dir: str, length: int = 9) -> DataFrame:
+    """Lines as double-valued measures, summed per key and first ``length`` characters of the time text.
+
+    Lines with fewer than three fields or without a decimal number are quarantined.
+    """
+    lines = stream_table(spark, base_dir, "reading_lines").select("line_id", "value").dropDuplicates(["line_id"])
+    measures, rejects = ingest.parse_measure_lines(lines)
+    kept = written_outputs("measure-lines", measures=measures, quarantine=rejects)["measures"]
+    return kept.groupBy("key", F.substring("times", 1, length).alias("times")).agg(F.sum("wd").alias("wd"))
+
+
+MEASURE_LINES_SUM_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, value FROM reading_lines),
+s AS (SELECT string_split(regexp_replace(value, ',+\z', ''), ',') AS f FROM l),
+v AS (SELECT f[1] AS key, left(f[3], 9) AS times, trim(f[2], E' \t\r\n') AS n FROM s WHERE len(f) >= 3)
+SELECT key, times, sum(n::DOUBLE) AS wd FROM v
+WHERE regexp_full_match(n, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') GROUP BY ALL"""
+
+
 def event_time_millis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reading: the time text, its strict UTC parse, epoch milliseconds, and whether it parsed."""
     from tidewater.functions.parsing import parse_event_time

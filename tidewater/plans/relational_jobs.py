@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.parsing import parse_event_time
 from tidewater.operators import aggregates, routing
-from tidewater.operators.readings import one_per_delivery
-from tidewater.plans.sql_common import READINGS_ONCE_SQL
-from tidewater.sources.tables import read_table
+from tidewater.operators.readings import one_per_delivery, valid_readings
+from tidewater.operators.scan import Agg, running
+from tidewater.plans.sql_common import READINGS_ONCE_SQL, VALID_READINGS_SQL
+from tidewater.session import shared_dir
+from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming.jobs import written_outputs
 
 _COLS = ["seq", "id", "count", "time"]
 
@@ -146,8 +150,9 @@ def view_queries(spark: SparkSession, readings: DataFrame, view: str = "reading_
 
 
 def stream_table_sql(spark: SparkSession, base_dir: str, view: str = "reading_view") -> DataFrame:
-    """Readings as a named view; the SQL filter's result (count >= 2, all columns)."""
-    return view_queries(spark, _once(spark, base_dir), view)["sql"]
+    """The readings stream as a named view, with two appended outputs; the SQL filter's (count >= 2, all columns)."""
+    readings = stream_table(spark, base_dir, "readings").select(*_COLS).dropDuplicates(["seq"])
+    return written_outputs("view-queries", **view_queries(spark, readings, view))["sql"]
 
 
 STREAM_TABLE_SQL_SQL = "WITH " + READINGS_ONCE_SQL + """
@@ -155,15 +160,94 @@ SELECT seq, id, count, time FROM readings_once WHERE count >= 2"""
 
 
 def order_stream_union(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed a orders with amount above 2, together with feed b orders with amount below 2."""
+    """Feed a orders with amount above 2 and feed b orders with amount below 2, appended to one output stream."""
     cols = ["event_id", "feed", "user_id", "product", "amount"]
-    o = read_table(spark, base_dir, "order_events").select(*cols).distinct()
-    a = o.where((F.col("feed") == "a") & (F.col("amount") > 2)).select(*cols)
-    b = o.where((F.col("feed") == "b") & (F.col("amount") < 2)).select(*cols)
-    return a.unionByName(b)
+    o = stream_table(spark, base_dir, "order_events").select(*cols).dropDuplicates(["event_id"])
+    wanted = ((F.col("feed") == "a") & (F.col("amount") > 2)) | ((F.col("feed") == "b") & (F.col("amount") < 2))
+    return written_outputs("merged-orders", orders=o.where(wanted))["orders"]
 
 
 ORDER_STREAM_UNION_SQL = """
 WITH o AS (SELECT DISTINCT event_id, feed, user_id, product, amount FROM order_events)
 SELECT * FROM o WHERE feed = 'a' AND amount > 2
 UNION ALL SELECT * FROM o WHERE feed = 'b' AND amount < 2"""
+
+
+def hourly_top_products(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
+    """The ``n`` products with the most units ordered in each hour, by SQL over a table that has no name."""
+    orders = read_table(spark, base_dir, "order_events").select(
+        "event_id", "product", "amount", "order_time").distinct()
+    return spark.sql("""
+        WITH sold AS (
+          SELECT window(order_time, '1 hour').start AS window_start, product, sum(amount) AS units
+          FROM {orders} WHERE product IS NOT NULL AND amount IS NOT NULL
+          GROUP BY window(order_time, '1 hour'), product),
+        ranked AS (
+          SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY units DESC, product) AS row_num FROM sold)
+        SELECT window_start, row_num, product, units FROM ranked WHERE row_num <= {n}""", orders=orders, n=n)
+
+
+HOURLY_TOP_PRODUCTS_SQL = """
+WITH o AS (SELECT DISTINCT event_id, product, amount, order_time FROM order_events),
+s AS (SELECT date_trunc('hour', order_time) AS window_start, product, sum(amount)::BIGINT AS units FROM o
+      WHERE product IS NOT NULL AND amount IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY units DESC, product)::INTEGER AS row_num FROM s)
+SELECT window_start, row_num, product, units FROM r WHERE row_num <= 2"""
+
+
+def broker_count_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brokers and their weight per province, region and city, kept current by a stream of change records.
+
+    The stream keeps each broker's latest record; after every micro-batch the
+    count table is replaced.  A replayed record is the same maximum again.
+    """
+    place = ["province_id", "province_name", "region_id", "region_name", "city_id", "city_name"]
+    changes = stream_table(spark, base_dir, "broker_events")
+    order = F.struct(parse_event_time("update_time").alias("at"), "event_id")
+    latest = changes.groupBy("id").agg(F.max_by(F.struct(*place, "count"), order).alias("r"))
+    out = shared_dir(spark, "broker-counts")
+
+    def replace_counts(brokers: DataFrame, batch_id: int) -> None:
+        counts = brokers.select("r.*").groupBy("province_id", "region_id", "city_id").agg(
+            *(F.max(c).alias(c) for c in place if c.endswith("_name")), F.count("*").alias("brokers"),
+            F.sum("count").alias("count"))
+        counts.select(*place, "brokers", "count").write.mode("overwrite").parquet(f"{out}/counts")
+
+    latest.writeStream.outputMode("complete").foreachBatch(replace_counts).option(
+        "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(f"{out}/counts")
+
+
+BROKER_COUNT_BY_CITY_SQL = """
+WITH b AS (SELECT *, CASE WHEN regexp_full_match(update_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                          THEN try_strptime(update_time, '%Y-%m-%d %H:%M:%S') END AS changed_at FROM broker_events),
+l AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC NULLS LAST, event_id DESC) AS k FROM b)
+SELECT province_id, max(province_name) AS province_name, region_id, max(region_name) AS region_name, city_id,
+       max(city_name) AS city_name, count(*) AS brokers, sum(count)::BIGINT AS count
+FROM l WHERE k = 1 GROUP BY province_id, region_id, city_id"""
+
+
+def reading_latest_measure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid reading with the latest measure of its sensor as of the reading's event time.
+
+    Both tables form one sequence per sensor, in which the last measure so far
+    is a running maximum; a hot sensor is cut into pieces like any running value.
+    """
+    readings = valid_readings(_once(spark, base_dir)).select(
+        "id", F.col("rt").alias("at"), F.lit(1).alias("side"), "seq", "count")
+    measures = read_table(spark, base_dir, "measures").withColumn("at", parse_event_time("times")).where(
+        "key IS NOT NULL AND wd IS NOT NULL AND at IS NOT NULL").select(
+        F.col("key").alias("id"), "at", F.lit(0).alias("side"), F.struct("at", "measure_id", "wd").alias("measure"))
+    both = readings.unionByName(measures, allowMissingColumns=True)
+    last = running(both, ["id"], ["at", "side"], [Agg("last", "max", F.col("measure"))])
+    return last.where("side = 1").select(
+        "seq", "id", "count", F.col("at").alias("rt"), "last.measure_id", F.col("last.at").alias("measured_at"), "last.wd")
+
+
+READING_LATEST_MEASURE_SQL = "WITH " + VALID_READINGS_SQL + """,
+p AS (SELECT measure_id, key, wd, CASE WHEN regexp_full_match(times, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                  THEN try_strptime(times, '%Y-%m-%d %H:%M:%S') END AS mt FROM measures),
+m AS (SELECT key, mt, max(measure_id) AS measure_id, arg_max(wd, measure_id) AS wd FROM p
+      WHERE key IS NOT NULL AND wd IS NOT NULL AND mt IS NOT NULL GROUP BY key, mt)
+SELECT v.seq, v.id, v.count, v.rt, m.measure_id, m.mt AS measured_at, m.wd
+FROM valid v ASOF LEFT JOIN m ON v.id = m.key AND v.rt >= m.mt"""

@@ -79,5 +79,5 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = base_dir.rstrip("/")
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
+    # Written as a pattern, the path may be a folder of files or a single file.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import parse_event_time
 from tidewater.operators import ingest
-from tidewater.session import STATE_STORE
+from tidewater.session import STATE_STORE, shared_dir
 from tidewater.streaming import keyed
 
 
@@ -118,6 +118,16 @@ def run_to_end(df: DataFrame, path: str, checkpoint: str, uses_clock: bool = Fal
         q.stop()
 
 
+def written_outputs(name: str, **outputs: DataFrame) -> dict[str, DataFrame]:
+    """Append each streaming DataFrame to an output of its own until the input is exhausted; the outputs as tables."""
+    spark = next(iter(outputs.values())).sparkSession
+    folder = shared_dir(spark, name)
+    queries = [start(df, f"{folder}/{key}", f"{folder}/checkpoint/{key}") for key, df in outputs.items()]
+    for query in queries:
+        query.awaitTermination()
+    return {key: spark.read.schema(df.schema).parquet(f"{folder}/{key}") for key, df in outputs.items()}
+
+
 def wait_caught_up(q, poll_s: float = 0.5) -> None:
     """Block until every source of ``q`` has been read up to its latest offset, however long it takes.
 
