@@ -3,7 +3,10 @@
 import os
 
 from tests.conftest import data_root
-from tidewater.plans import lateness_jobs, relational_jobs, running_jobs, window_jobs
+from tidewater.operators.ranking import top2_changelog
+from tidewater.operators.readings import valid_readings
+from tidewater.plans import lateness_jobs, relational_jobs, running_jobs, sink_jobs, window_jobs
+from tidewater.sources.tables import read_table
 
 
 def _plan(df):
@@ -14,16 +17,20 @@ def _base():
     return os.path.join(data_root(), "sf0.001")
 
 
+def _top2_log(spark, base_dir):
+    return top2_changelog(valid_readings(read_table(spark, base_dir, "readings")))
+
+
 def test_no_python_in_batch_paths(spark):
     for job in (window_jobs.tumble_stats_sql, window_jobs.session_stats_sql, running_jobs.rolling_max_by_row,
-                running_jobs.streaming_top2, lateness_jobs.allowed_lateness_revisions):
+                _top2_log, lateness_jobs.allowed_lateness_revisions):
         p = _plan(job(spark, _base()))
         assert "EvalPython" not in p and "FlatMapGroupsInPandas" not in p, job.__name__
 
 
 def test_filter_reaches_the_scan(spark):
-    p = _plan(relational_jobs.order_stream_union(spark, _base()))
-    assert "PushedFilters: [IsNotNull(feed)" in p or "PushedFilters: [" in p
+    p = _plan(sink_jobs.database_rows(read_table(spark, _base(), "readings"), "001"))
+    assert "EqualTo(id,001)" in p
     p = _plan(relational_jobs.group_count_sum(spark, _base()))
     assert "ReadSchema: struct<seq:bigint,id:string,count:bigint>" in p
 
@@ -40,7 +47,7 @@ def test_single_partition_steps_only_see_reduced_rows(spark):
     try:
         for job in (lateness_jobs.watermark_progress, lateness_jobs.late_rows,
                     lateness_jobs.window_context_watermark, running_jobs.rolling_max_by_row,
-                    running_jobs.streaming_top2, window_jobs.session_stats_sql):
+                    _top2_log, window_jobs.session_stats_sql):
             lines = [ln.strip() for ln in _plan(job(spark, _base())).split("\n")]
             for i, ln in enumerate(lines):
                 if "Exchange SinglePartition" in ln:

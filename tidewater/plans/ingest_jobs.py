@@ -11,7 +11,7 @@ from tidewater.plans.sql_common import READING_LINES_PARSED_SQL, window_start_sq
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import lateness as late_stream
-from tidewater.streaming.jobs import run_to_end, written_outputs
+from tidewater.streaming.jobs import start, written_outputs
 from tidewater.streaming.running import running_to_end
 
 
@@ -110,9 +110,22 @@ FROM lines_valid"""
 
 
 def processing_timer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Timers at each valid line's event time; one row per distinct (id, due) with the first line."""
-    d = ingest.accepted(ingest.parse_reading_lines(read_table(spark, base_dir, "reading_lines")))
-    return d.groupBy("id", F.unix_millis("rt").alias("due_ms")).agg(F.min("line_id").alias("first_line_id"))
+    """Timers at each valid line's event time that have fired; one row per distinct (id, due) with the first line.
+
+    The time text of every valid line is written to an output of its own.  The
+    registered timers are the stream's state, so they outlive a restart.
+    """
+    lines = ingest.accepted(ingest.parse_reading_lines(_line_stream(spark, base_dir)))
+    written_outputs("time-texts", texts=lines.select("line_id", "time"))
+    timers = lines.groupBy("id", F.unix_millis("rt").alias("due_ms")).agg(F.min("line_id").alias("first_line_id"))
+    out = shared_dir(spark, "timers")
+
+    def keep(registered: DataFrame, batch_id: int) -> None:
+        registered.write.mode("overwrite").parquet(f"{out}/registered")
+
+    timers.writeStream.outputMode("complete").foreachBatch(keep).option(
+        "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(f"{out}/registered").where(F.col("due_ms") <= F.unix_millis(F.current_timestamp()))
 
 
 PROCESSING_TIMER_SQL = "WITH " + READING_LINES_PARSED_SQL + """
@@ -144,9 +157,11 @@ def _tagged_stream(spark, base_dir, name, size_s):
     """Run the lines as a stream: lines that don't parse into one folder, tagged readings into another, returned."""
     parsed = ingest.parse_reading_lines(stream_table(spark, base_dir, "reading_lines"))
     rejects = shared_dir(spark, f"{name}-rejects")
-    run_to_end(ingest.rejected(parsed).dropDuplicates(["line_id"]), f"{rejects}/lines", f"{rejects}/checkpoint")
+    quarantine = start(ingest.rejected(parsed).dropDuplicates(["line_id"]), f"{rejects}/lines", f"{rejects}/checkpoint")
     valid = ingest.accepted(parsed).select("line_id", "id", "count", "time", "rt")
-    return late_stream.tagged_to_end(valid, name, size_s, order="line_id")
+    tagged = late_stream.tagged_to_end(valid, name, size_s, order="line_id")
+    quarantine.awaitTermination()
+    return tagged
 
 
 def event_time_window(spark: SparkSession, base_dir: str, size_s: float = 10.0) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tidewater.operators import ranking, running
 from tidewater.operators.readings import one_per_delivery, valid_readings
 from tidewater.plans.sql_common import READINGS_ONCE_SQL, VALID_READINGS_SQL
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming.jobs import valid_stream
+from tidewater.streaming.ranking import top2_log_to_end
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,8 +146,9 @@ WHERE row_num <= 2"""
 
 
 def streaming_top2(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The top-2-per-id changelog: retract and add messages for every change, in arrival order."""
-    return ranking.top2_changelog(_valid(spark, base_dir), bucket=seq_buckets(spark, base_dir))
+    """The top-2-per-id changelog of the readings stream: retract and add messages for every change, appended."""
+    stream = valid_stream(stream_table(spark, base_dir, "readings")).select("seq", "id", "count", "time")
+    return top2_log_to_end(stream.dropDuplicates(["seq"]))
 
 
 def group_count_sum_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
