@@ -90,12 +90,9 @@ FROM readings_once WHERE count IS NOT NULL"""
 
 
 def union_high_low(spark: SparkSession, base_dir: str, threshold: int = 50) -> DataFrame:
-    """The high and low routes plus their merge, duplicates kept: every reading twice."""
+    """The high and low routes plus their merge, duplicates kept: every reading twice, from one scan."""
     labelled = routing.label_by_threshold(_with_count(spark, base_dir), "count", threshold, "high", "low")
-    routes = routing.split_routes(labelled, "label", ["high", "low"])
-    high, low = (routes[k].drop("label") for k in ("high", "low"))
-    merged = routing.merge(high, low)
-    return routing.merge(high, low, merged, tags=["high", "low", "all"])
+    return labelled.select(*_COLS, F.explode(F.array("label", F.lit("all"))).alias("source"))
 
 
 UNION_HIGH_LOW_SQL = "WITH " + READINGS_ONCE_SQL + """,
