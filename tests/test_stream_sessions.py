@@ -1,14 +1,18 @@
-"""Stream-formed sessions equal a reading-by-reading simulation of a stream processor."""
+"""Stream-formed sessions and silence alerts equal reading-by-reading simulations of a stream processor."""
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tidewater.operators.readings import valid_readings
 from tidewater.operators.stream_sessions import stream_session_stats
 from tidewater.sources.tables import read_table
+from tidewater.streaming.sessions import sessions_to_end
+from tidewater.streaming.silence import alerts_to_end
 
 
 def _simulate(rows, gap):
@@ -54,3 +58,57 @@ def test_stream_sessions_match_simulation(spark, folder, rpb):
         spark.conf.unset("tidewater.scan.rowsPerBucket")
     rows = {(r["seq"], r["id"], r["count"], int(r["rt"].timestamp())) for r in v.collect()}
     assert got == _simulate(rows, 10)
+
+
+def _readings(n=360):
+    """Made-up readings of a few ids, most in time order, some far behind and one centuries ahead near the end."""
+    draw, clock, rows = random.Random(5), 1_000, []
+    for seq in range(n):
+        clock += draw.choice([0, 0, 1, 1, 2, 9])
+        rows.append((seq, draw.choice("aaab") if seq % 7 else "c", seq, clock - draw.choice([0, 0, 0, 3, 11, 40])))
+    rows[n - 20] = (n - 20, "b", 1, 250_000_000_000)
+    return rows
+
+
+def _in_three_runs(spark, tmp_path, rows, run):
+    """Add a third of the rows to a folder, run the stream to its end, and again; what the last run returns."""
+    source, out, third = str(tmp_path / "in"), str(tmp_path / "out"), len(rows) // 3
+    for part in range(3):
+        new = spark.createDataFrame(rows[part * third:(part + 1) * third], "seq long, id string, count long, t long")
+        new = new.select("seq", "id", "count", F.timestamp_seconds("t").alias("rt"))
+        # The last row of every part comes twice.
+        new.union(new.where(F.col("seq") == (part + 1) * third - 1)).coalesce(1).write.mode("append").parquet(source)
+        found = run(spark.readStream.schema(new.schema).parquet(source), out)
+    return found
+
+
+@pytest.mark.parametrize("rpb", ["1000", "17"])
+def test_restarted_sessions_match_simulation(spark, tmp_path, rpb):
+    rows = _readings()
+    spark.conf.set("tidewater.scan.rowsPerBucket", rpb)
+    try:
+        found = _in_three_runs(spark, tmp_path, rows, lambda stream, out: sessions_to_end(stream, 10, out))
+        got = sorted(map(tuple, found.select(
+            "id", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "cnt", "total").collect()))
+    finally:
+        spark.conf.unset("tidewater.scan.rowsPerBucket")
+    assert got == _simulate([(seq, key, count, t) for seq, key, count, t in rows], 10)
+
+
+def _simulate_alerts(rows, wait):
+    top, timers, watermark, out = {}, {}, None, []
+    for seq, key, _, t in sorted(rows):
+        if key not in top or t > top[key]:
+            top[key] = t
+            timers[key] = (seq, t)
+        watermark = t if watermark is None else max(watermark, t)
+        for k in [k for k, (_, since) in timers.items() if since + wait <= watermark]:
+            out.append((timers[k][0], k, timers.pop(k)[1], seq))
+    return sorted(out)
+
+
+def test_restarted_alerts_match_simulation(spark, tmp_path):
+    rows = _readings()
+    found = _in_three_runs(spark, tmp_path, rows, lambda stream, out: alerts_to_end(stream, 5, out))
+    got = sorted(map(tuple, found.select("seq", "id", F.unix_seconds("silent_since"), "fired_seq").collect()))
+    assert got == _simulate_alerts(rows, 5) and len(got) > 20

@@ -15,89 +15,85 @@ therefore starts at reading b, following a, exactly when
   watermark first reached ``rt_a + gap`` (a's session had closed before
   anything on its right could join it).
 
-"The watermark first reached X" is the first arrival whose event time is
->= X; it comes from a table with one row per event-time second, whose size
-is bounded by the time span, not the row count.  "Kept readings after a
-within gap" is a bounded look-ahead window, computed per (key, time bucket)
-with copies of the rows near each bucket's start added to the previous
-bucket, so a hot key is spread over many tasks.  The remaining steps are
-piecewise running scans.
+"The watermark first reached X" comes from a table with one row per event-time
+second (:func:`tidewater.operators.lateness.first_reaching`).  "Kept readings
+after a within gap" is a bounded look-ahead window, computed per (key, piece of
+the time axis) with copies of the rows just after a piece added to it, so a hot
+key is spread over many tasks.  The remaining steps are piecewise running scans.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.lateness import with_watermark
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_BUCKET_CONF, Agg, running
+from tidewater.operators.lateness import EARLIER, first_reaching, with_watermark
+from tidewater.operators.scan import Agg, order_buckets, running
 from tidewater.session import checkpoint_root
 
 
-def _time_width_s(df: DataFrame, time_col: str, gap_s: int, rows_per_bucket: int | None) -> tuple[int, int]:
-    spark = df.sparkSession
-    if rows_per_bucket is None:
-        rows_per_bucket = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-    row = df.agg(F.min(F.unix_seconds(time_col)), F.max(F.unix_seconds(time_col)), F.count(time_col)).first()
-    lo, hi, n = row[0] or 0, row[1] or 0, row[2] or 0
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    return lo, max(gap_s + 1, math.ceil((hi - lo + 1) / buckets))
-
+def session_rows(valid: DataFrame, gap_s: int = 10, key: str = "id", time_col: str = "rt", order: str = "seq",
+                 value: str = "count", seq_bucket=None, rows_per_bucket: int | None = None,
+                 opened: DataFrame | None = None, reached: int | None = None) -> DataFrame:
+    """The kept readings with the number of their session (``session_no``, per key).
 
-def stream_session_stats(valid: DataFrame, gap_s: int = 10, key: str = "id", time_col: str = "rt",
-                         order: str = "seq", value: str = "count", seq_bucket=None,
-                         rows_per_bucket: int | None = None) -> DataFrame:
-    """Per key: sessions as a stream forms them (see the module text), with
-    ``cnt``, ``total`` and ``avg_count``.  ``valid`` holds readings with a key,
-    a value and a whole-second event time; copies (same ``order``) are removed."""
-    # Time buckets are sized once from the input, so no later step re-runs a
-    # derived plan just to size its pieces.
-    lo, width = _time_width_s(valid, time_col, gap_s, rows_per_bucket)
+    Returns the key, the event time in seconds (``t``), ``cnt`` and ``total``.
+    When ``valid`` continues an earlier part of a stream, ``reached`` is the
+    watermark that part left (in seconds) and ``opened`` the sessions it left
+    open, as rows of the same columns no further apart than the gap.
+    """
+    # Sized once from the input, so no later step re-runs a derived plan just to size its pieces.
+    piece = order_buckets(valid.select(F.unix_seconds(time_col).alias("t")), "t", rows_per_bucket)
     w = with_watermark(valid.select(order, key, value, time_col), time_col, order,
                        before="_w", after="_w_after", bucket=seq_bucket)
-    sec = F.unix_seconds(time_col)
-    # The watermark-tagged rows feed four branches below; a reliable checkpoint
-    # (in the session's checkpoint folder) computes them once and cuts the
-    # lineage, so a lost executor re-reads them instead of recomputing the
-    # global running maximum.
+    # The tagged rows feed several branches below; a reliable checkpoint
+    # computes them once and cuts the lineage, so a lost executor re-reads
+    # them instead of recomputing the global running maximum.
     checkpoint_root(valid.sparkSession)
-    w = w.withColumn("_t", sec).drop("_w_after").checkpoint(eager=True)
-
-    # First arrival at or after each event-time second: suffix minimum over
-    # the per-second table (bounded by the number of seconds spanned).
-    firsts = w.groupBy(F.col("_t").alias("v")).agg(F.min(order).alias("f"))
-    kept = w.where(F.col("_w").isNull() | (F.col("_t") + gap_s > F.unix_seconds("_w"))).drop("_w")
-    reach = kept.select((F.col("_t") + gap_s).alias("v")).distinct().withColumn("f", F.lit(None).cast("long"))
-    at_or_after = Window.orderBy(F.col("v").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    closes = (firsts.unionByName(reach).groupBy("v").agg(F.min("f").alias("f"))
-                    .withColumn("close_seq", F.min("f").over(at_or_after))
-                    .select(F.col("v").alias("_x"), "close_seq"))
-    kept = kept.withColumn("_x", F.col("_t") + gap_s).join(closes, "_x", "left")
-
-    # Earliest arrival among the kept readings after each one within gap:
-    # same second and later arrival, or a later second up to gap ahead.
-    b = F.floor((F.col("_t") - F.lit(lo)) / F.lit(width)).cast("long")
-    base = kept.withColumn("_b", b).withColumn("_own", F.lit(True))
-    halo = (base.where(F.col("_t") - F.lit(lo) - F.col("_b") * F.lit(width) <= gap_s)
-                .withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False)))
-    both = base.unionByName(halo)
-    by_sec = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(1, gap_s)
-    same_sec = Window.partitionBy(key, "_b", "_t").orderBy(order)
-    both = both.withColumn("_m", F.least(F.min(order).over(by_sec), F.lead(order, 1).over(same_sec)))
-    kept = both.where("_own").drop("_own")
-    kept = kept.withColumn("_closed_first", F.coalesce(F.col("_m") > F.col("close_seq"), F.lit(False)) &
-                           F.col("_m").isNotNull())
+    w = w.select(
+        key, order, F.unix_seconds(time_col).alias("t"), F.lit(1).cast("long").alias("cnt"),
+        F.col(value).cast("long").alias("total"),
+        F.greatest(F.unix_seconds("_w"), F.lit(reached).cast("long")).alias("_w")).checkpoint()
+
+    kept = w.where(F.col("_w").isNull() | (F.col("t") + gap_s > F.col("_w"))).drop("_w")
+    if opened is not None:
+        kept = kept.unionByName(opened.select(key, "t", "cnt", "total", F.lit(EARLIER).alias(order)))
+    kept = kept.withColumn("_x", F.col("t") + gap_s)
+    closes = first_reaching(w.select("t", order), kept.select(F.col("_x").alias("t")), order, reached)
+    kept = kept.join(closes.select(F.col("t").alias("_x"), F.col("first_order").alias("_closes")), "_x", "left")
+
+    # Earliest arrival among the kept readings after each one within gap: same
+    # second and later arrival, or a later second up to gap ahead.  A reading
+    # is copied to every piece that holds times up to gap before it.
+    kept = kept.withColumn("_own", piece).withColumns({"_t": F.col("t"), "t": F.col("t") - gap_s}).withColumn(
+        "_from", piece).withColumn("t", F.col("_t")).drop("_t")
+    both = kept.withColumn("_piece", F.explode(F.sequence("_from", "_own")))
+    by_sec = Window.partitionBy(key, "_piece").orderBy("t").rangeBetween(1, gap_s)
+    same_sec = Window.partitionBy(key, "_piece", "t").orderBy(order)
+    both = both.withColumn("_next", F.least(F.min(order).over(by_sec), F.lead(order, 1).over(same_sec)))
+    kept = both.where("_piece = _own").withColumn(
+        "_closed_first", F.coalesce(F.col("_next") > F.col("_closes"), F.lit(False)))
 
     # A session starts after a predecessor that is too far back or had closed.
-    prev = F.struct(F.col("_t").alias("t"), F.col("_closed_first").alias("c"))
-    kept = running(kept, [key], ["_t", order], [Agg("_p", "prev", prev)], bucket="_b")
-    start = F.col("_p").isNull() | (F.col("_t") - F.col("_p.t") > gap_s) | F.col("_p.c")
-    kept = kept.withColumn("_new", start.cast("int"))
-    kept = running(kept, [key], ["_t", order], [Agg("_sno", "sum", F.col("_new"))], bucket="_b")
-    g = kept.groupBy(key, "_sno").agg(
-        F.min(time_col).alias("session_start"), F.max("_t").alias("_last"),
-        F.count(F.lit(1)).alias("cnt"), F.sum(F.col(value).cast("long")).alias("total"))
-    return g.select(key, "session_start", F.timestamp_seconds(F.col("_last") + gap_s).alias("session_end"),
+    before = F.struct(F.col("t"), F.col("_closed_first").alias("closed"))
+    kept = running(kept, [key], ["t", order], [Agg("_before", "prev", before)], bucket="_piece")
+    starts = F.col("_before").isNull() | (F.col("t") - F.col("_before.t") > gap_s) | F.col("_before.closed")
+    kept = kept.withColumn("_starts", starts.cast("int"))
+    kept = running(kept, [key], ["t", order], [Agg("session_no", "sum", F.col("_starts"))], bucket="_piece")
+    return kept.select(key, "session_no", "t", "cnt", "total")
+
+
+def session_totals(rows: DataFrame, gap_s: int, key: str = "id") -> DataFrame:
+    """Bounds and statistics of every session of :func:`session_rows`."""
+    g = rows.groupBy(key, "session_no").agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
+    return g.select(key, F.timestamp_seconds("first").alias("session_start"),
+                    F.timestamp_seconds(F.col("last") + gap_s).alias("session_end"),
                     "cnt", "total", F.expr("total div cnt").alias("avg_count"))
+
+
+def stream_session_stats(valid: DataFrame, gap_s: int = 10, key: str = "id", **kw) -> DataFrame:
+    """Per key: sessions as a stream forms them (see the module text), with
+    ``cnt``, ``total`` and ``avg_count``.  ``valid`` holds readings with a key,
+    a value and a whole-second event time; copies (same ``order``) are removed."""
+    return session_totals(session_rows(valid, gap_s, key, **kw), gap_s, key)

@@ -10,7 +10,9 @@ from tidewater.operators.windows import (
     assign_tumbling, count_windows, session_stats, sliding_stats, time_buckets, tumbling_stats,
 )
 from tidewater.plans.sql_common import READINGS_ONCE_SQL, VALID_READINGS_SQL, window_start_sql
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming.jobs import valid_stream
+from tidewater.streaming.sessions import sessions_to_end
 
 _STATS_SQL = """
 SELECT id, {ws} AS window_start, {ws} + INTERVAL {size} SECOND AS window_end,
@@ -235,10 +237,7 @@ FROM g"""
 
 
 def session_stats_stream(spark: SparkSession, base_dir: str, gap_s: int = 10) -> DataFrame:
-    """Session statistics per id as a stream forms them with a zero-delay shared
+    """Session statistics per id over the readings stream, under a zero-delay shared
     watermark: readings whose session would already have closed are dropped, and
     closed sessions never reopen."""
-    from tidewater.operators.stream_sessions import stream_session_stats
-    from tidewater.plans.running_jobs import seq_buckets
-    v = valid_readings(read_table(spark, base_dir, "readings"))
-    return stream_session_stats(v, gap_s, seq_bucket=seq_buckets(spark, base_dir))
+    return sessions_to_end(valid_stream(stream_table(spark, base_dir, "readings")), gap_s)

@@ -3,14 +3,15 @@
 The client is supplied by the caller as a factory, so this module needs no
 client library; each task opens one client and writes its rows.  Only the
 last value per field is written from each batch, which makes a replayed
-batch rewrite the same values.
+batch rewrite the same values.  Without such a store, a hash can be kept as
+a table on shared storage (:func:`foreach_batch_table`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,3 +40,17 @@ def foreach_batch_hash(name: str, client_factory: Callable, field: str = "field"
     def write(batch: DataFrame, batch_id: int) -> None:
         write_hash(batch, name, client_factory, field, value)
     return write
+
+
+def foreach_batch_table(folder: str, name: str):
+    """A ``foreachBatch`` function that sets fields of the hash ``name`` kept under ``folder``; a
+    replayed batch replaces what it wrote."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("field", "value").write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
+    return write
+
+
+def hash_content(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """All fields of a hash kept by :func:`foreach_batch_table`, each with the value written last."""
+    writes = spark.read.schema("field string, value string, batch_id long").parquet(f"{folder}/{name}")
+    return last_per_field(writes, "field", "value", "batch_id")

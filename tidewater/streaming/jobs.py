@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import parse_event_time
 from tidewater.operators import ingest
 from tidewater.session import STATE_STORE, shared_dir
+from tidewater.sinks import keyvalue
 from tidewater.streaming import keyed
 
 
@@ -149,21 +150,25 @@ def wait_caught_up(q, poll_s: float = 0.5) -> None:
         raise q.exception()
 
 
-def hash_upsert_stream(readings: DataFrame, name: str, client_factory, checkpoint: str, trigger: dict | None = None):
+def upsert_hash(readings: DataFrame, write, checkpoint: str, trigger: dict | None = None):
     """Keep a hash of each id's running maximum count followed by its latest time.
 
     A built-in streaming aggregate in update mode holds the per-id maxima in
     the state store (kept across restarts by the checkpoint); every micro-batch
-    writes the changed ids with ``HSET``, last write winning.
+    hands the changed ids to ``write``, a ``foreachBatch`` function of
+    :mod:`tidewater.sinks.keyvalue`.
     """
-    from tidewater.sinks.keyvalue import foreach_batch_hash
-    v = valid_stream(readings)
-    agg = v.groupBy("id").agg(F.max("count").alias("_c"), F.max("time").alias("_t"))
+    agg = valid_stream(readings).groupBy("id").agg(F.max("count").alias("_c"), F.max("time").alias("_t"))
     rows = agg.select(F.col("id").alias("field"), F.concat(F.col("_c").cast("string"), F.col("_t")).alias("value"))
-    return (rows.writeStream.outputMode("update").foreachBatch(foreach_batch_hash(name, client_factory))
+    return (rows.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
+def hash_upsert_stream(readings: DataFrame, name: str, client_factory, checkpoint: str, trigger: dict | None = None):
+    """:func:`upsert_hash` into a key-value store, with ``HSET`` and the last write winning."""
+    return upsert_hash(readings, keyvalue.foreach_batch_hash(name, client_factory), checkpoint, trigger)
+
+
 def count_window_stream(readings: DataFrame, n: int = 3) -> DataFrame:
     """Sums over consecutive groups of ``n`` readings per id, emitted as each group fills."""
     return (readings.select("id", "seq", "count").groupBy("id")
