@@ -84,3 +84,9 @@ def test_page_text(spark):
     assert text[1] == "Café & tea\nOne two three\nFour"
     assert (text[2], text[3], text[4], text[5]) == ("", "", "plain <text", "No article here")
     assert text[12] == "Story 12 of the day" and text[50] == "The same long story on many pages"
+
+
+def test_class_that_mentions_a_sidebar_is_kept():
+    page = """<body><div class="content has-sidebar no_comments"><p>Main text.</p></div>
+    <div class="left-sidebar">Links</div></body>"""
+    assert [text for _, text, _ in page_text.blocks(page)] == ["Main text."]

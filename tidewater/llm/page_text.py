@@ -36,6 +36,8 @@ object canvas svg audio video""".split())
 FRAME_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo related replies respond share
 sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Words that say what a branch has beside it or lacks, such as "has-sidebar"; they don't name the branch itself.
+ABOUT_OTHERS = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z0-9]+")
 LEAST_PAGES = 10        # different pages of a host that must show a node before its importance counts
 LEAST_IMPORTANCE = 0.2
 
@@ -83,7 +85,7 @@ def blocks(source: str) -> list[tuple[str, str, bool]]:
                     break
             flush()
         marks = [(k.lower(), (a or b or c).lower()) for k, a, b, c in NAMED.findall(tag[3])]
-        words = {w for _, value in marks for w in re.split(r"[^a-z0-9]+", value)}
+        words = {w for _, value in marks for w in re.split(r"[^a-z0-9]+", ABOUT_OTHERS.sub("", value))}
         _, path, frame, article = stack[-1]
         frame = frame or name in FRAME or name == "header" and not article or bool(
             words & FRAME_WORDS and name not in ("html", "body", "article", "main"))
