@@ -47,25 +47,26 @@ def fingerprint_texts(docs: DataFrame, id_col: str, text_col: str, words: int) -
     The stored set holds 32 bits of every sequence's hash.
     """
 
-    def fingerprints(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at:at + 500]
-                sets = shingle_sets([t or "" for t in part["text"]], words)
+    @F.pandas_udf("set_key long, tokens binary, members binary")
+    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for at in range(0, len(texts), 500):
+                sets = shingle_sets([t or "" for t in texts.iloc[at:at + 500]], words)
                 full = [s for s in sets if len(s)]
                 tokens = iter(min_tokens(full) if full else ())
-                keys = [int(mixed(np.array([s.sum() ^ np.bitwise_xor.reduce(mixed(s))], "u8")).view("i8")[0])
-                        if len(s) else None for s in sets]
-                yield pd.DataFrame({
-                    "id": part["id"].to_numpy(), "set_key": pd.array(keys, "Int64"),
-                    "tokens": [next(tokens).tobytes() if len(s) else None for s in sets],
-                    "members": [np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() if len(s) else None
-                                for s in sets],
-                })
+                for s in sets:
+                    if not len(s):
+                        rows.append((None, None, None))
+                        continue
+                    key = mixed(np.array([s.sum() ^ np.bitwise_xor.reduce(mixed(s))], "u8")).view("i8")[0]
+                    rows.append((int(key), next(tokens).tobytes(),
+                                 np.unique((s >> np.uint64(32)).astype("<u4")).tobytes()))
+            found = pd.DataFrame(rows, columns=["set_key", "tokens", "members"], dtype="object")
+            yield found.astype({"set_key": "Int64"})
 
-    kind = dict(docs.select(id_col).dtypes)[id_col]
-    return text_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        fingerprints, f"id {kind}, set_key long, tokens binary, members binary")
+    return text_batches(docs).select(F.col(id_col).alias("id"), fingerprints(F.col(text_col)).alias("print")).select(
+        "id", "print.*")
 
 
 def split_paths(nodes: DataFrame, branches: float) -> DataFrame:
@@ -187,7 +188,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     the smallest id reachable by links, ``copy_of`` the smallest id with an equal
     set.  Equal sets are compared once and never expanded into pairs.  A text
     that is null or has no word links with nothing and is a class of its own.
-    Repeated rows count as copies of each other.
+    Repeated rows count as copies of each other.  Ids may be of any type that
+    can be ordered, structs included.
     """
     prints = stored(fingerprint_texts(docs, id_col, text_col, words), "join-sets")
     rows = prints.select("id", "set_key")
