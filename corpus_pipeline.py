@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe_codec, decontaminate, jaccard_join, language_id
@@ -19,10 +19,20 @@ from tidewater.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.2
 
 
-def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """The documents whose doc_id is not among ``ids``."""
-    gone = small_side(ids.select("doc_id").distinct(), name)
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+def document_key(docs: DataFrame) -> Column:
+    """What tells documents apart: the id, and the text as well, since ids may be null or repeated."""
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The texts alone, with the key in place of the id."""
+    return docs.select(document_key(docs).alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The documents whose key is not among the ``doc_id`` of ``keys``."""
+    gone = small_side(keys.select("doc_id").distinct(), name)
+    return docs.join(gone, document_key(docs) == gone["doc_id"], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,16 +43,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every class of near copies, and repeated rows once."""
-    classes = stored(jaccard_join.similar_texts(docs), "document-classes")
-    kept = without(docs, classes.filter(~F.col("doc_id").eqNullSafe(F.col("class_id"))), "similar-documents")
+    """Keep the document with the smallest doc_id of every class of near copies, and repeated rows once.
+
+    A null doc_id comes before all others.  Of rows that share a doc_id but not
+    the text each is judged by its own text.
+    """
+    classes = stored(jaccard_join.similar_texts(keyed_texts(docs)), "document-classes")
+    kept = without(docs, classes.filter("doc_id <> class_id"), "similar-documents")
     repeated = classes.groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, changed names and numbers included."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, base_dir, "benchmark"))
+    leaks = decontaminate.find_leaks(keyed_texts(docs), read_table(spark, base_dir, "benchmark"))
     return without(docs, leaks, "leaking-documents")
 
 
