@@ -48,6 +48,16 @@ def small_side(df: DataFrame, name: str, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
+def beside_hot_keys(df: DataFrame) -> DataFrame:
+    """The same grouped table, for a join with rows of which one key may have very many.
+
+    Joined directly, the table would keep the partitions of its grouping, and
+    adaptive execution can only divide a hot key if both sides are shuffled
+    for the join.
+    """
+    return df.hint("rebalance")
+
+
 def in_tiles(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Cut every group into blocks of about ``size`` members and send each member to all pairs with its block.
 
@@ -119,7 +129,7 @@ def components(edges: DataFrame) -> DataFrame:
         # links: a > b.  The first kind relinks larger neighbours to the smallest one, the second smaller ones.
         around = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if both_ways else links
         lowest = around.groupBy("a").agg(F.min("b").alias("low"))
-        moved = around.join(lowest, "a").select("a", "b", F.least("low", "a").alias("low"))
+        moved = around.join(beside_hot_keys(lowest), "a").select("a", "b", F.least("low", "a").alias("low"))
         if both_ways:
             return moved.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         kept = moved.select("a", F.col("low").alias("b"))
@@ -155,7 +165,7 @@ def linked_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("root", F.coalesce("root", "set_key"))
     )
     smallest = counted.groupBy("root").agg(F.min("copy_of").alias("class_id"))
-    known = counted.join(smallest, "root").select(
+    known = counted.join(beside_hot_keys(smallest), "root").select(
         "set_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copy_of")
     return rows.join(known, "set_key", "left").select(
         "id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.grouping import (
-    clustered, components, in_tiles, linked_classes, roots, stored, text_batches, whole_groups,
+    beside_hot_keys, clustered, components, in_tiles, linked_classes, roots, stored, text_batches, whole_groups,
 )
 from tidewater.llm.words import mixed, shingle_sets
 from tidewater.sources.tables import read_table
@@ -107,7 +107,7 @@ def candidate_links(sets: DataFrame, threshold: float, recall: float) -> DataFra
     for depth in range(1, DEPTH + 1):
         paths = stored(split_paths(nodes, 1 / threshold), "join-paths")
         counts = paths.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
-        shared = stored(paths.join(counts, "path"), "join-buckets")
+        shared = stored(paths.join(beside_hot_keys(counts), "path"), "join-buckets")
         done = shared if depth == DEPTH else shared.filter(F.col("n") <= BUCKET)
         done = done.select("path", "set_key")
         leaves = done if leaves is None else leaves.union(done)
