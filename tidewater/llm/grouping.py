@@ -167,6 +167,6 @@ def linked_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
     smallest = counted.groupBy("root").agg(F.min("copy_of").alias("class_id"))
     known = counted.join(beside_hot_keys(smallest), "root").select(
         "set_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copy_of")
-    return rows.join(known, "set_key", "left").select(
+    return rows.join(beside_hot_keys(known), "set_key", "left").select(
         "id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("copy_of", "id").alias("copy_of"))
