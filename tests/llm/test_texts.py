@@ -61,6 +61,20 @@ def test_leaks_with_changed_names_and_numbers(spark):
     assert decontaminate.find_leaks(docs.limit(0), items).count() == 0
 
 
+def leaks_of(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return {r.doc_id for r in found.collect()}
+
+
+def test_leaks_whose_numbers_coincide_or_names_begin_sentences(spark):
+    assert leaks_of(spark, ITEM, [ITEM.replace("120", "50").replace("40", "50")]) == {0}
+    hours = "The first lamp burns for 1 hour and the second one burns for 3 hours, which of them burns longer?"
+    assert leaks_of(spark, hours, [hours.replace("1 hour", "2 hours")]) == {0}
+    rice = "Tom buys 3 kg of rice. Tom pays 4 dollars per kg. How much does Tom pay?"
+    assert leaks_of(spark, rice, [rice.replace("Tom", "Anna"), "Well. " + rice.replace("Tom", "Anna")]) == {0, 1}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="page"><header>Site</header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="promo">Subscribe to our letters</div>%s
 <section id="comments"><article class="comment"><p>First!</p></article></section><footer>&copy; us</footer></body>"""

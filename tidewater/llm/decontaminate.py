@@ -1,24 +1,28 @@
 """Benchmark items in training texts, also with their numbers, names and units exchanged.
 
 Texts and items are reduced to templates: numbers, units after a number, and
-capitalised names inside a sentence become typed placeholders.  Windows of the
-templates are joined by their hashes.  Where windows match, what stands in the
-placeholders is compared: the same value of the item must always have become
-the same value in the text, and different ones different values.  All steps
-are DataFrame expressions.
+capitalised names inside a sentence become typed placeholders, and the first
+word of a sentence is left open, as it may be a name or not.  Short windows of
+the templates, joined by their hashes, say where in a text an item may stand.
+There item and text are compared word by word: numbers and units may change
+freely, while a name must always have become the same name, and different
+names different ones.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.grouping import small_side
+from tidewater.llm.grouping import small_side, stored
 from tidewater.sources.tables import read_table
 
-WINDOW = 8           # template words in a window
+WINDOW = 5           # template words in a window
+SHORT = (10, 3)      # items of fewer words have windows of so many
 LEAST_WORDS = 5      # shorter items match nothing
-LEAST_SHARE = 0.5    # of an item's windows that a text must hold
+LEAST_SHARE = 0.5    # of an item's words that a text must hold
+# So many words must agree, or this share of a short item, so that a common phrase is not taken for the item.
+LEAST_AGREEING = (8, 0.7)
 # A number with its separators, or a word; with a sentence's end before it, if there is one.
 WORD = r"(?:[.!?:;\n][\s\p{P}]*)?(?:\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+)"
 BEFORE = r"^[.!?:;\n][\s\p{P}]*"
@@ -33,19 +37,37 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def template_of(words: Column, names: bool = True) -> Column:
-    """The words in lower case, with placeholders for numbers, units and names.
+def bare(word: Column) -> Column:
+    """The word in lower case, without the mark of a sentence's end before it."""
+    return F.lower(F.when(starts_sentence(word), F.regexp_replace(word, BEFORE, "")).otherwise(word))
+
+
+def starts_sentence(word: Column) -> Column:
+    return F.substring(word, 1, 1).rlike(r"[.!?:;\n]")
+
+
+def is_number(word: Column) -> Column:
+    return F.substring(word, -1, 1).rlike(r"\p{N}")
+
+
+def is_capitalised(word: Column) -> Column:
+    """Whether a word without a mark before it has a capital and then a small letter."""
+    first, second = F.substring(word, 1, 1), F.substring(word, 2, 1)
+    return (F.lower(first) != first) & (F.upper(second) != second)
+
+
+def template_of(words: Column, names: bool = True, open_starts: bool = True) -> Column:
+    """The words in lower case, with placeholders for numbers, units, names and the first words of sentences.
 
     ``words`` must be a plain column: it is looked up again for every word.
     """
 
     def placed(word: Column, i: Column) -> Column:
-        first, second = F.substring(word, 1, 1), F.substring(word, 2, 1)
-        plain = F.lower(F.when(first.rlike(r"[.!?:;\n]"), F.regexp_replace(word, BEFORE, "")).otherwise(word))
-        number = lambda w: F.substring(w, -1, 1).rlike(r"\p{N}")
-        name = F.lit(names) & (i > 0) & (F.lower(first) != first) & (F.upper(second) != second)
-        unit = plain.isin(UNITS) & (i > 0) & number(F.get(words, i - 1))
-        return F.when(number(word), "<number>").when(unit, "<unit>").when(name, "<name>").otherwise(plain)
+        unit = F.lower(word).isin(UNITS) & (i > 0) & is_number(F.get(words, i - 1))
+        name = F.lit(names) & (i > 0) & is_capitalised(word)
+        first = F.lit("<first>") if open_starts else bare(word)
+        return F.when(is_number(word), "<number>").when(starts_sentence(word), first).when(unit, "<unit>").when(
+            name, "<name>").otherwise(F.lower(word))
 
     return F.transform(words, placed)
 
@@ -62,34 +84,86 @@ def windows_of(template: Column, sizes: list[int]) -> Column:
     return F.concat(*(of_size(size) for size in sizes))
 
 
+def described(words: Column, start: Column, length: Column) -> Column:
+    """``length`` words from ``start`` on: each in lower case, its kind, and whether it is capitalised in a sentence."""
+
+    def of_word(i: Column) -> Column:
+        at = start + i
+        word = F.when(at >= 0, F.get(words, at))
+        before = F.when(at >= 1, F.get(words, at - 1))
+        plain = F.when(starts_sentence(word), F.regexp_replace(word, BEFORE, "")).otherwise(word)
+        kind = F.when(is_number(word), "number").when(
+            F.lower(plain).isin(UNITS) & F.coalesce(is_number(before), F.lit(False)), "unit").when(
+            is_capitalised(plain), "capitalised").otherwise("word")
+        inside = (at > 0) & ~starts_sentence(word) & (kind == "capitalised")
+        return F.struct(F.lower(plain).alias("word"), kind.alias("kind"), F.coalesce(inside, F.lit(False)).alias("inside"))
+
+    return F.transform(F.sequence(F.lit(0), length - 1), of_word)
+
+
+def compared(both: DataFrame) -> DataFrame:
+    """Add to every alignment: ``agreeing`` places of the item, ``changed`` words, ``consistent`` names.
+
+    A capitalised word that begins a sentence is a name if it, or what stands
+    in its place, is also capitalised inside a sentence.
+    """
+    names_in = lambda side: F.transform(F.filter(side, lambda w: w["inside"]), lambda w: w["word"])
+    both = both.withColumn("a", described(F.col("item_words"), F.lit(0), F.col("length"))).withColumn(
+        "b", described(F.col("words"), F.col("start"), F.col("length"))).withColumn(
+        "a_names", names_in(F.col("a"))).withColumn("b_names", names_in(F.col("b")))
+
+    def pair(a: Column, b: Column) -> Column:
+        same = F.coalesce(a["word"] == b["word"], F.lit(False))
+        named = (a["kind"] == "capitalised") & (b["kind"] == "capitalised") & (
+            F.array_contains("a_names", a["word"]) | F.coalesce(F.array_contains("b_names", b["word"]), F.lit(False)))
+        free = (a["kind"] == b["kind"]) & a["kind"].isin("number", "unit")
+        return F.struct(a["word"].alias("a"), b["word"].alias("b"), same.alias("same"), named.alias("named"),
+                        (same | named | free).alias("agrees"))
+
+    both = both.withColumn("pairs", F.zip_with("a", "b", pair)).drop("a", "b", "a_names", "b_names")
+    agrees = lambda i: F.when(i >= 0, F.get("pairs", i)["agrees"])
+    places = F.sequence(F.lit(0), F.col("length") - 1)
+    # A word that agrees alone, between others that don't, does so by chance.
+    agreeing = F.filter(places, lambda i: agrees(i) & (F.coalesce(agrees(i - 1), F.lit(True)) | F.coalesce(
+        agrees(i + 1), F.lit(True))))
+    # Names are judged where windows match; what stands beside a quoted part is other text.
+    names = F.filter("pairs", lambda p, i: p["named"] & F.exists("places", lambda at: (at <= i) & (
+        i < at + F.col("size"))))
+    both = both.withColumns({"agreeing": agreeing, "names": names})
+    distinct = lambda *sides: F.size(F.array_distinct(F.transform("names", lambda p: F.struct(*(p[s] for s in sides)))))
+    return both.withColumn("consistent", (distinct("a") == distinct("a", "b")) & (
+        distinct("b") == distinct("a", "b"))).withColumn("changed", F.size(F.filter(
+            "agreeing", lambda i: ~F.get("pairs", i)["same"])))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """One row per text and benchmark item it contains: ids, ``share`` of the item's windows, ``changed_slots``.
+    """One row per text and benchmark item it contains: ids, ``share`` of the item's words, ``changed_slots``.
 
-    An item counts as contained if at least LEAST_SHARE of its windows occur in
-    the text with consistent placeholders; ``changed_slots`` is the number of
-    placeholders whose value differs, 0 for a plain copy.  Null texts and items
-    of fewer than LEAST_WORDS words match nothing.  Rows with the same id count
-    as one text; equal items each give a row.  Other columns are ignored.
+    An item counts as contained if at least LEAST_SHARE of its words stand in
+    one part of the text, in order and with consistent names; ``changed_slots`` is the number of numbers, units and names
+    that differ, 0 for a plain copy.  Null texts and items of fewer than
+    LEAST_WORDS words match nothing.  Rows with the same id count as one text;
+    equal items each give a row.  Other columns are ignored.
     """
+    length = F.size("item_words")
     items = benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("item_words")).filter(
-        F.size("item_words") >= LEAST_WORDS).distinct().withColumns({
-            "item_template": template_of(F.col("item_words")),
-            # A text in capitals shows no names, so items are also looked for with their names spelled out.
-            "item_spelled": template_of(F.col("item_words"), names=False)})
-    sizes = [row[0] for row in items.select(F.least(F.size("item_template"), F.lit(WINDOW))).distinct().collect()]
-    own_size = F.least(F.size("item_template"), F.lit(WINDOW))
-    windows = items.withColumn("w", F.explode(F.flatten(F.array(*(
-        F.when(own_size == size, windows_of(F.col(form), [size])).otherwise(
-            F.array().cast("array<struct<place:int,window:bigint>>"))
-        for size in sizes or [WINDOW] for form in ("item_template", "item_spelled"))))))
+        length >= LEAST_WORDS).distinct().withColumn("length", length).withColumn(
+        "size", F.when(length < SHORT[0], SHORT[1]).otherwise(WINDOW))
+    sizes = [row[0] for row in items.select("size").distinct().collect()] or [WINDOW]
+    # A text in capitals shows no names, and one without punctuation no sentences: items are looked for in all forms.
+    forms = {f"form{names:d}{starts:d}": template_of(F.col("item_words"), names, starts)
+             for names in (True, False) for starts in (True, False)}
+    windows = items.withColumns(forms).withColumn("w", F.explode(F.flatten(F.array(*(
+        F.when(F.col("size") == size, windows_of(F.col(form), [size])).otherwise(
+            F.array().cast("array<struct<place:int,window:bigint>>")) for size in sizes for form in forms)))))
     windows = small_side(windows.select("item", F.col("w.place").alias("item_place"), "w.window").distinct(),
                          "item-windows")
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     templates = texts.select("id", words_of(F.col("text")).alias("words")).select(
         "id", template_of(F.col("words")).alias("template"))
-    seen = templates.select("id", F.explode(windows_of(F.col("template"), sizes or [WINDOW])).alias("w"))
+    seen = templates.select("id", F.explode(windows_of(F.col("template"), sizes)).alias("w"))
     # An alignment puts an item at one place of a text.
     aligned = seen.select("id", "w.place", "w.window").join(windows, "window").groupBy(
         "id", "item", (F.col("place") - F.col("item_place")).alias("start")).agg(
@@ -100,21 +174,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select(
         "id", words_of(F.col("text")).alias("words")).distinct()
     both = found.join(aligned.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id"))).join(items, "item")
-    bare = lambda word: F.lower(F.regexp_replace(word, BEFORE, ""))
-    slots = F.filter(F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda i: F.struct(
-        F.get("item_template", i).alias("kind"), bare(F.get("item_words", i)).alias("a"),
-        F.when(F.col("start") + i >= 0, bare(F.get("words", F.col("start") + i))).alias("b"), i.alias("i"))),
-        lambda s: s["kind"].isin("<number>", "<unit>", "<name>") & s["b"].isNotNull() & F.exists(
-            "places", lambda p: (p <= s["i"]) & (s["i"] < p + WINDOW)))
-    pairs = lambda *names: F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(
-        s["kind"], *(s[n] for n in names)))))
-    fitting = both.withColumn("slots", slots).filter((pairs("a") == pairs("a", "b")) & (pairs("b") == pairs("a", "b")))
-    whole = F.greatest(F.size("item_template") - WINDOW + 1, F.lit(1))
-    return fitting.select("id", "item", whole.alias("whole"), F.explode("places").alias("place"), F.size(F.filter(
-        "slots", lambda s: s["a"] != s["b"])).alias("changed")).groupBy("id", "item", "whole").agg(
-        F.count_distinct("place").alias("n"), F.min("changed").alias("changed_slots")).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), (F.col("n") / F.col("whole")).alias("share"),
-        "changed_slots").filter(F.col("share") >= LEAST_SHARE)
+    # Stored before it is filtered: a filter moved ahead of the comparison would repeat it for every word.
+    fitting = stored(compared(both).select(
+        "id", "item", "length", "start", "agreeing", "changed", "consistent"), "compared-alignments").filter("consistent")
+    # Words put in or left out shift the rest of an item: alignments close to each other are parts of one copy.
+    in_order = Window.partitionBy("id", "item").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) > F.col("length") / 2, F.lit(False))
+    copies = fitting.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(in_order)).groupBy(
+        "id", "item", "length", "copy").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("agreeing")))).alias("n"),
+        F.min_by("changed", F.struct(-F.size("agreeing"), "changed")).alias("changed"))
+    enough = (F.col("n") >= F.col("length") * LEAST_SHARE) & (
+        F.col("n") >= F.least(F.lit(LEAST_AGREEING[0]), F.col("length") * LEAST_AGREEING[1]))
+    return copies.filter(enough).groupBy("id", "item").agg(
+        F.max(F.col("n") / F.col("length")).alias("share"),
+        F.min_by("changed", F.struct(-F.col("n"), "changed")).alias("changed_slots")).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "changed_slots")
 
 
 def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
