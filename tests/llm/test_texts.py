@@ -75,6 +75,16 @@ def test_leaks_whose_numbers_coincide_or_names_begin_sentences(spark):
     assert leaks_of(spark, rice, [rice.replace("Tom", "Anna"), "Well. " + rice.replace("Tom", "Anna")]) == {0, 1}
 
 
+def test_leaks_with_changed_words_and_long_quotes(spark):
+    short = "which of the seven old bridges over the river was built first by the town council"
+    changed = [short.replace("river", "canal"), short.replace("over", "across"), short.replace("the river", "the wide river")]
+    assert leaks_of(spark, short, [*changed, "the seven old bridges over there are closed today"]) == {0, 1, 2}
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ra") for b in "bcdfghklmn"][:59]
+    quote = "it was said that " + " ".join(words[20:45]) + " and nothing else"
+    assert leaks_of(spark, " ".join(words), [quote, " ".join(words[20:32])]) == {0}
+    assert leaks_of(spark, "six words make a short item", ["we make a short trip", "six words made a short item"]) == {1}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="page"><header>Site</header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="promo">Subscribe to our letters</div>%s
 <section id="comments"><article class="comment"><p>First!</p></article></section><footer>&copy; us</footer></body>"""

@@ -23,6 +23,7 @@ LEAST_WORDS = 5      # shorter items match nothing
 LEAST_SHARE = 0.5    # of an item's words that a text must hold
 # So many words must agree, or this share of a short item, so that a common phrase is not taken for the item.
 LEAST_AGREEING = (8, 0.7)
+VERBATIM = 20        # words in a row that count as a leak whatever their share of the item
 # A number with its separators, or a word; with a sentence's end before it, if there is one.
 WORD = r"(?:[.!?:;\n][\s\p{P}]*)?(?:\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+)"
 BEFORE = r"^[.!?:;\n][\s\p{P}]*"
@@ -102,7 +103,7 @@ def described(words: Column, start: Column, length: Column) -> Column:
 
 
 def compared(both: DataFrame) -> DataFrame:
-    """Add to every alignment: ``agreeing`` places of the item, ``changed`` words, ``consistent`` names.
+    """Add to every alignment: ``agreeing`` places of the item, ``changed`` words, ``verbatim`` run, ``consistent`` names.
 
     A capitalised word that begins a sentence is a name if it, or what stands
     in its place, is also capitalised inside a sentence.
@@ -129,7 +130,10 @@ def compared(both: DataFrame) -> DataFrame:
     # Names are judged where windows match; what stands beside a quoted part is other text.
     names = F.filter("pairs", lambda p, i: p["named"] & F.exists("places", lambda at: (at <= i) & (
         i < at + F.col("size"))))
-    both = both.withColumns({"agreeing": agreeing, "names": names})
+    run = F.aggregate("pairs", F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), lambda r, p: F.struct(
+        F.when(p["same"], r["now"] + 1).otherwise(0).alias("now"),
+        F.greatest(r["most"], F.when(p["same"], r["now"] + 1).otherwise(0)).alias("most")), lambda r: r["most"])
+    both = both.withColumns({"agreeing": agreeing, "names": names, "verbatim": run})
     distinct = lambda *sides: F.size(F.array_distinct(F.transform("names", lambda p: F.struct(*(p[s] for s in sides)))))
     return both.withColumn("consistent", (distinct("a") == distinct("a", "b")) & (
         distinct("b") == distinct("a", "b"))).withColumn("changed", F.size(F.filter(
@@ -141,7 +145,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per text and benchmark item it contains: ids, ``share`` of the item's words, ``changed_slots``.
 
     An item counts as contained if at least LEAST_SHARE of its words stand in
-    one part of the text, in order and with consistent names; ``changed_slots`` is the number of numbers, units and names
+    one part of the text, in order and with consistent names, or VERBATIM of
+    them in a row; ``changed_slots`` is the number of numbers, units and names
     that differ, 0 for a plain copy.  Null texts and items of fewer than
     LEAST_WORDS words match nothing.  Rows with the same id count as one text;
     equal items each give a row.  Other columns are ignored.
@@ -176,17 +181,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     both = found.join(aligned.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id"))).join(items, "item")
     # Stored before it is filtered: a filter moved ahead of the comparison would repeat it for every word.
     fitting = stored(compared(both).select(
-        "id", "item", "length", "start", "agreeing", "changed", "consistent"), "compared-alignments").filter("consistent")
+        "id", "item", "length", "start", "agreeing", "changed", "verbatim", "consistent"), "compared-alignments").filter(
+        F.col("consistent") | (F.col("verbatim") >= VERBATIM))
     # Words put in or left out shift the rest of an item: alignments close to each other are parts of one copy.
     in_order = Window.partitionBy("id", "item").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) > F.col("length") / 2, F.lit(False))
     copies = fitting.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(in_order)).groupBy(
         "id", "item", "length", "copy").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("agreeing")))).alias("n"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("agreeing")))).alias("n"), F.max("verbatim").alias("verbatim"),
         F.min_by("changed", F.struct(-F.size("agreeing"), "changed")).alias("changed"))
     enough = (F.col("n") >= F.col("length") * LEAST_SHARE) & (
         F.col("n") >= F.least(F.lit(LEAST_AGREEING[0]), F.col("length") * LEAST_AGREEING[1]))
-    return copies.filter(enough).groupBy("id", "item").agg(
+    return copies.filter(enough | (F.col("verbatim") >= VERBATIM)).groupBy("id", "item").agg(
         F.max(F.col("n") / F.col("length")).alias("share"),
         F.min_by("changed", F.struct(-F.col("n"), "changed")).alias("changed_slots")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "changed_slots")
