@@ -52,6 +52,15 @@ def test_similar_texts_equal_all_pairs(spark, monkeypatch):
     assert jaccard_join.similar_texts(rows.limit(0)).count() == 0
 
 
+def test_near_copies_in_scripts_without_spaces(spark):
+    chinese = "".join(chr(0x4E00 + 37 * i) + ("，" if i % 9 == 8 else "") for i in range(90)) + "。"
+    thai = "".join(chr(0x0E01 + i * i % 46) + chr(0x0E01 + i % 44) for i in range(90))
+    texts = [chinese, chinese.replace(chinese[50], "新"), thai, thai[:90] + "ๆ" + thai[91:], chinese[::-1], "。，", "。"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in jaccard_join.similar_texts(rows, recall=0.9999).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 5, 6: 6}
+
+
 def test_similar_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 50)
     rng = np.random.default_rng(5)

@@ -18,9 +18,10 @@ def test_languages_of_held_out_documents(spark):
     judged = language_id.add_language(docs.filter("doc_id % 3 = 0 AND text IS NOT NULL"), learned)
     right = judged.filter("lang IS NOT NULL").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.98
-    odd = spark.createDataFrame([(None, 1), ("", 1), ("12 !", 1), ("漢字", 1)], "text string, score int")
+    odd = spark.createDataFrame([(None, 1), ("", 1), ("12 !", 1), ("漢字", 1), ("🙂👍🏽 。", 1)], "text string, score int")
     found = [tuple(r) for r in language_id.add_language(odd, learned).select("lang_pred", "score").collect()]
     assert found[:3] == [("und", 0.0)] * 3 and found[3][0] in learned["names"]
+    assert found[4] == ("und", 0.0)
     nothing = language_id.learn(docs.limit(0))
     assert {r.lang_pred for r in language_id.add_language(odd, nothing).collect()} == {"und"}
 

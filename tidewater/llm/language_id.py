@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.grouping import text_batches
-from tidewater.llm.words import BASE, mixed, pieces
+from tidewater.llm.words import BASE, letter_table, mixed, pieces
 from tidewater.sources.tables import read_table
 
 LENGTH = 4         # characters in a sequence
@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 def sequences(text: str, is_letter: np.ndarray) -> np.ndarray:
     """Hashes of all character sequences of a lower-cased text, what is between words being one space."""
     codes = np.frombuffer(f" {text.lower()}  ".encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = is_letter[np.minimum(codes, len(is_letter) - 1)]
+    letters = is_letter[codes]
     kept = letters.copy()
     kept[1:] |= letters[:-1]
     kept[0] = True
@@ -44,11 +44,6 @@ def sequences(text: str, is_letter: np.ndarray) -> np.ndarray:
     return mixed(joined)
 
 
-def letter_table() -> np.ndarray:
-    """Whether a code point is a letter; all from U+3000 on count as letters."""
-    return np.array([chr(c).isalpha() for c in range(0x3000)] + [True])
-
-
 def learn(docs: DataFrame, per_language: int = 1000, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang") -> dict:
     """Fit the filter on labelled texts: at most ``per_language`` of each language, chosen by a hash of the id.
