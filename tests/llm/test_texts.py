@@ -1,6 +1,7 @@
 """Language, scores, benchmark leaks and page text on rows made here."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def test_languages_of_held_out_documents(spark):
     assert {r.lang_pred for r in language_id.add_language(odd, nothing).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Invented languages: each has words of its own.
+    texts = []
+    for i in range(130):
+        letters = random.Random(i)
+        words = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(12)]
+        texts.append((i, " ".join(words * 2), f"l{i:03}"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language_id.learn(docs)
+    assert len(model["names"]) == 130
+    found = language_id.add_language(docs, model).select("lang", "lang_pred").collect()
+    assert sum(r.lang == r.lang_pred for r in found) > 120
+
+
 def test_scores_tell_text_from_noise(spark):
     docs = table(spark, "documents").select("doc_id", "text")
     model = pseudo_likelihood.fit(docs)

@@ -1,6 +1,7 @@
 """Language identification with a bit-sliced Bloom filter of character sequences.
 
-One table serves all languages: a slot holds one bit per language, and the
+One table serves all languages: a slot holds one bit per language, in as many
+words as that takes, and the
 slots of a sequence, combined with AND, give all languages that contain it.
 The languages' shares of a text's sequences, corrected for what each filter
 would report by chance, decide.
@@ -15,13 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.grouping import text_batches
+from tidewater.llm.grouping import stored, text_batches
 from tidewater.llm.words import BASE, letter_table, mixed, pieces
 from tidewater.sources.tables import read_table
 
 LENGTH = 4         # characters in a sequence
 HASHES = 2         # slots per sequence
-LANGUAGES = 64     # bits of the widest slot
+WORD_BITS = 64     # languages in one word of a slot; more languages take more words
 # A language keeps a sequence that is at most so many times rarer in it than where it is most common.
 RARER = 8
 UNDETERMINED = "und"
@@ -66,21 +67,29 @@ def learn(docs: DataFrame, per_language: int = 1000, id_col: str = "doc_id", tex
 
     # At most per_language ids for each language: small enough to send to every task.
     sample = labelled.join(F.broadcast(picked), ["lang", "pick"], "left_semi").select("lang", "text")
-    grams = sample.mapInPandas(profile, "lang string, gram long, n long").groupBy("lang", "gram").agg(
-        F.sum("n").alias("n")).filter("n > 1").toPandas()
-    names = sorted(grams["lang"].unique())
-    if len(names) > LANGUAGES:
-        raise ValueError(f"{len(names)} languages; a slot has {LANGUAGES} bits")
-    share = grams["n"] / grams.groupby("lang")["n"].transform("sum")
-    grams = grams[share * RARER >= share.groupby(grams["gram"]).transform("max")]
-    largest = int(grams.groupby("lang").size().max()) if names else 1
-    kind = next(f"u{b}" for b in (1, 2, 4, 8) if 8 * b >= len(names))
-    slots = np.zeros(1 << (16 * largest - 1).bit_length(), kind)
-    for bit, name in enumerate(names):
-        own = grams.loc[grams["lang"] == name, "gram"].to_numpy().view("u8")
-        for at in places(own, len(slots)):
-            slots[np.unique(at)] |= slots.dtype.type(1 << bit)
-    filled = [float(np.mean(slots >> slots.dtype.type(b) & slots.dtype.type(1))) for b in range(len(names))]
+    grams = stored(sample.mapInPandas(profile, "lang string, gram long, n long").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n")).filter("n > 1"), "language-sequences")
+    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
+    share = grams.join(F.broadcast(totals), "lang").withColumn("share", F.col("n") / F.col("total"))
+    kept = share.withColumn("most", F.max("share").over(Window.partitionBy("gram"))).filter(
+        F.col("share") * RARER >= F.col("most"))
+
+    def packed(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"lang": frame["lang"].iloc[:1], "grams": [frame["gram"].to_numpy("i8").tobytes()]})
+
+    # Eight bytes per sequence come to the driver, however many languages there are.
+    own = {r["lang"]: np.frombuffer(r["grams"], "u8") for r in kept.select("lang", "gram").groupBy("lang").applyInPandas(
+        packed, "lang string, grams binary").collect()}
+    names = sorted(own)
+    largest = max(map(len, own.values()), default=1)
+    kind = next((f"u{b}" for b in (1, 2, 4) if 8 * b >= len(names)), "u8")
+    slots = np.zeros((max(1, -(-len(names) // WORD_BITS)), 1 << (16 * largest - 1).bit_length()), kind)
+    for i, name in enumerate(names):
+        word, bit = slots[i // WORD_BITS], slots.dtype.type(1 << i % WORD_BITS)
+        for at in places(own[name], len(word)):
+            word[np.unique(at)] |= bit
+    filled = [np.count_nonzero(slots[i // WORD_BITS] & slots.dtype.type(1 << i % WORD_BITS)) / slots.shape[1]
+              for i in range(len(names))]
     return {"names": names, "slots": slots, "chance": [f ** HASHES for f in filled]}
 
 
@@ -94,10 +103,12 @@ def identify(text: str, model: dict, is_letter: np.ndarray) -> tuple[str, float]
     counts, total = np.zeros(len(model["names"])), 0
     for piece in pieces(text):
         grams = sequences(piece, is_letter)
-        held = np.bitwise_and.reduce([model["slots"][at] for at in places(grams, len(model["slots"]))])
+        at = places(grams, model["slots"].shape[1])
         total += len(grams)
-        for bit in range(len(counts)):
-            counts[bit] += np.count_nonzero(held & held.dtype.type(1 << bit))
+        for k, word in enumerate(model["slots"]):
+            held = np.bitwise_and.reduce([word[a] for a in at])
+            for i in range(k * WORD_BITS, min(len(counts), (k + 1) * WORD_BITS)):
+                counts[i] += np.count_nonzero(held & held.dtype.type(1 << i % WORD_BITS))
     if not total or not len(counts):
         return UNDETERMINED, 0.0
     chance = np.array(model["chance"])
