@@ -129,6 +129,15 @@ def written_outputs(name: str, **outputs: DataFrame) -> dict[str, DataFrame]:
     return {key: spark.read.schema(df.schema).parquet(f"{folder}/{key}") for key, df in outputs.items()}
 
 
+def batches_to_end(stream: DataFrame, write, folder: str) -> None:
+    """Hand everything that the stream has now to ``write(batch, batch_id)``, batch by batch.
+
+    The progress lies under ``folder``, so a later call with it goes on from there.
+    """
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
+
+
 def wait_caught_up(q, poll_s: float = 0.5) -> None:
     """Block until every source of ``q`` has been read up to its latest offset, however long it takes.
 
