@@ -101,6 +101,14 @@ def test_leaks_with_changed_words_and_long_quotes(spark):
     assert leaks_of(spark, "six words make a short item", ["we make a short trip", "six words made a short item"]) == {1}
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    chinese = "小明有120个苹果，他每天吃3个苹果，还送给邻居5个苹果。请问几天以后小明的苹果会全部吃完？"
+    thai = "แม่ซื้อมะม่วง 12 ผลในราคาผลละ 5 บาท แล้วขายไป 7 ผล แม่เหลือมะม่วงกี่ผล"
+    other = "昨天下午的会议讨论了新的图书馆计划，大家都同意明年春天开始动工，费用由市政府承担。"
+    assert leaks_of(spark, chinese, [f"前面的话。{chinese}后面的话。", chinese.replace("120", "90").replace("3", "4"), other]) == {0, 1}
+    assert leaks_of(spark, thai, [f"{thai} จบ", thai.replace("12", "20"), thai[:12]]) == {0, 1}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="page"><header>Site</header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="promo">Subscribe to our letters</div>%s
 <section id="comments"><article class="comment"><p>First!</p></article></section><footer>&copy; us</footer></body>"""

@@ -24,9 +24,12 @@ LEAST_SHARE = 0.5    # of an item's words that a text must hold
 # So many words must agree, or this share of a short item, so that a common phrase is not taken for the item.
 LEAST_AGREEING = (8, 0.7)
 VERBATIM = 20        # words in a row that count as a leak whatever their share of the item
+# Letters of scripts without spaces between words (Thai to Lao, Myanmar, Khmer, kana, Han): each counts as a word.
+ALONE = r"\u0E01-\u0EDF\u1000-\u109F\u1780-\u17DD\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 # A number with its separators, or a word; with a sentence's end before it, if there is one.
-WORD = r"(?:[.!?:;\n][\s\p{P}]*)?(?:\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+)"
-BEFORE = r"^[.!?:;\n][\s\p{P}]*"
+WORD = (r"(?:[.!?:;\n\u3002\uFF01\uFF1F][\s\p{P}]*)?(?:\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}&&[^" + ALONE + r"]]+|"
+        r"[\p{L}\p{M}&&[" + ALONE + "]])")
+BEFORE = r"^[.!?:;\n\u3002\uFF01\uFF1F][\s\p{P}]*"
 # Units that stand for a quantity when they follow a number.
 UNITS = """mm cm m km inch inches foot feet ft yard yards mile miles mg g kg lb lbs pound pounds ounce ounces ton tons
 ml l litre litres liter liters gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks
@@ -44,7 +47,7 @@ def bare(word: Column) -> Column:
 
 
 def starts_sentence(word: Column) -> Column:
-    return F.substring(word, 1, 1).rlike(r"[.!?:;\n]")
+    return F.substring(word, 1, 1).rlike(r"[.!?:;\n\u3002\uFF01\uFF1F]")
 
 
 def is_number(word: Column) -> Column:
