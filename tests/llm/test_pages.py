@@ -20,6 +20,15 @@ def test_archive_round_trip(spark, scratch_dir):
     assert {bytes(r.payload).decode() for r in rows if r.payload is not None} == {page, "", "z" * 100}
 
 
+def test_rows_that_share_an_id_keep_their_own_payloads(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "shared-ids")
+    pages = [(5, "u", "shown twice"), (7, "u", "shown twice"), (5, "u", "only here"), (None, "u", "no id")]
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    rows = warc.read_archive(spark, path).collect()
+    assert sorted((bytes(r.payload or b"").decode(), r.record_type) for r in rows) == [
+        ("", "revisit"), ("no id", "response"), ("only here", "response"), ("shown twice", "response")]
+
+
 def test_salvage_of_damaged_archives():
     """The archives are damaged on purpose here."""
     records = [warc.build_record(i, "http://a.test", f"page {i} WARC/1.1\r\n".encode() * 50, None, "2020")

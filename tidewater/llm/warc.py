@@ -60,8 +60,11 @@ def with_originals(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         "digest", F.unhex(F.sha1("payload")))
     ids = keyed.filter(F.length("payload") >= least_bytes).select("page_id", "digest")
     last = ids.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    again = ids.join(last, "digest").filter("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return keyed.join(again.withColumnRenamed("page_id", "_page"), F.col("page_id") == F.col("_page"), "left").select(
+    again = ids.join(last, "digest").filter("page_id < refers_to").select(
+        F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "refers_to").distinct()
+    # An id may stand for several payloads: each row is looked up by both.
+    same = (F.col("page_id") == F.col("_page")) & (F.col("digest") == F.col("_digest"))
+    return keyed.join(again, same, "left").select(
         "page_id", "url", "payload", "refers_to")
 
 
