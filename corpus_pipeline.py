@@ -36,8 +36,14 @@ def without(docs: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that no language of the corpus explains."""
-    judged = language_id.add_language(docs.select(F.struct("*").alias("row"), F.col("text")), language_id.learn(docs))
+    """Drop documents without letters (null texts among them), and those that no language of the corpus explains.
+
+    A corpus in which no document names its language is kept whole.
+    """
+    learned = language_id.learn(docs)
+    if not learned["names"]:
+        return docs
+    judged = language_id.add_language(docs.select(F.struct("*").alias("row"), F.col("text")), learned)
     keep = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return judged.filter(keep).select("row.*")
 
@@ -61,7 +67,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of what is left."""
+    """Token ids of what is left; a null text has none."""
     return bpe_codec.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

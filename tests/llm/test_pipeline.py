@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tidewater.sources.tables import read_table
 
@@ -23,6 +25,20 @@ def words(start):
     return " ".join(f"w{i}" for i in range(start, start + 100))
 
 
+def test_languages_decide_only_where_some_are_known(spark):
+    rows = [(1, words(0)), (2, "12 !"), (3, None), (4, "")]
+    unlabelled = documents(spark, *rows)
+    assert kept(corpus_pipeline.keep_known_languages(spark, unlabelled, "")) == rows
+    labelled = unlabelled.withColumn("lang", F.when(F.col("doc_id") == 1, "en"))
+    assert kept(corpus_pipeline.keep_known_languages(spark, labelled, "")) == rows[:1]
+
+
+def test_token_ids_of_odd_texts(spark):
+    encoded = corpus_pipeline.encode(spark, documents(spark, (1, None), (2, ""), (None, "some words")), "")
+    found = {r.doc_id: len(r.token_ids or []) for r in encoded.collect()}
+    assert found[1] == found[2] == 0 and found[None] > 0
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, words(0)), (5, words(0) + " end"), (5, words(200)), (None, words(400)), (None, words(600)),
             (7, words(600)), (None, words(0)), (8, words(800)), (8, words(800)), (9, None), (10, ""), (None, None)]
