@@ -137,4 +137,21 @@ def test_page_text(spark):
 def test_class_that_mentions_a_sidebar_is_kept():
     page = """<body><div class="content has-sidebar no_comments"><p>Main text.</p></div>
     <div class="left-sidebar">Links</div></body>"""
-    assert [text for _, text, _ in page_text.blocks(page)] == ["Main text."]
+    assert [text for _, text in page_text.blocks(page)] == ["Main text."]
+
+
+def test_site_tree_decides_what_a_page_says(spark):
+    """Invented sites: a story beside a teaser, a notice longer than the stories, a host of three pages."""
+    notice = "<div class='low'>" + "We keep this long text on every single page of our site. " * 5 + "</div>"
+    story = "<div class='text'><p>Story {0} tells of the {0}th day.</p></div>"
+    teaser = "<article class='teaser'><p>Read what happens next in our town</p></article>"
+    pages = [(i, f"http://a.test/{i}", f"<body>{story.format(i)}{teaser}{notice}</body>") for i in range(1, 40)]
+    pages += [(i, f"http://b.test/{i}", f"<body>{story.format(i)}{notice}</body>") for i in range(41, 44)]
+    pages += [(50, "http://c.test/", f"<body>{story.format(50)}<article><p>Another story</p></article></body>"),
+              (51, "http://d.test/", "<body><p>Before <a href='x>link</a> after</p></body>")]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    text = {r.page_id: r.text for r in page_text.extract_text(rows).collect()}
+    for i in [*range(1, 40), *range(41, 44)]:
+        assert text[i] == f"Story {i} tells of the {i}th day."
+    assert text[50] == "Story 50 tells of the 50th day.\nAnother story" and text[51] == "Before link after"
+    assert page_text.extract_text(rows.limit(0)).count() == 0

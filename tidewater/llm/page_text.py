@@ -9,6 +9,7 @@ footer, advert and the like are removed on any page.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.grouping import small_side
 from tidewater.sources.tables import read_table
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A comment, a tag, a tag with a quote that never ends, or a declaration.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|"""
+                 r"""<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements without an end tag.
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,12 +41,12 @@ cookies disqus footer masthead menu nav navbar navigation newsletter notice popu
 sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 # Words that say what a branch has beside it or lacks, such as "has-sidebar"; they don't name the branch itself.
 ABOUT_OTHERS = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z0-9]+")
-LEAST_PAGES = 10        # different pages of a host that must show a node before its importance counts
+LEAST_PAGES = 3         # different pages of a host that must show a node before its importance counts
 LEAST_IMPORTANCE = 0.2
 
 
-def blocks(source: str) -> list[tuple[str, str, bool]]:
-    """(style path, text, inside an article) for every block of text outside the declared frame, in page order."""
+def blocks(source: str) -> list[tuple[str, str]]:
+    """(style path, text) for every block of text outside the declared frame, in page order."""
     found, text, at = [], [], 0
     stack = [("", "", False, False)]  # name, path, in the frame, in an article
 
@@ -51,7 +54,7 @@ def blocks(source: str) -> list[tuple[str, str, bool]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            found.append((stack[-1][1], joined, stack[-1][3]))
+            found.append((stack[-1][1], joined))
 
     def close(depth):
         if any(name not in INLINE for name, *_ in stack[depth:]):
@@ -61,10 +64,11 @@ def blocks(source: str) -> list[tuple[str, str, bool]]:
     while tag := TAG.search(source, at):
         if not stack[-1][2]:
             text.append(source[at:tag.start()])
-        at, name = tag.end(), (tag[2] or "").lower()
+        end_mark, name, attributes = tag.group(1, 2, 3) if tag[2] else tag.group(4, 5, 6)
+        at, name = tag.end(), (name or "").lower()
         if not name:
             continue
-        if tag[1]:
+        if end_mark:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
                 close(depth)
@@ -84,7 +88,7 @@ def blocks(source: str) -> list[tuple[str, str, bool]]:
                 if stack[i][0] not in INLINE:
                     break
             flush()
-        marks = [(k.lower(), (a or b or c).lower()) for k, a, b, c in NAMED.findall(tag[3])]
+        marks = [(k.lower(), (a or b or c).lower()) for k, a, b, c in NAMED.findall(attributes)]
         words = {w for _, value in marks for w in re.split(r"[^a-z0-9]+", ABOUT_OTHERS.sub("", value))}
         _, path, frame, article = stack[-1]
         frame = frame or name in FRAME or name == "header" and not article or bool(
@@ -100,8 +104,6 @@ def blocks(source: str) -> list[tuple[str, str, bool]]:
     if not stack[-1][2]:
         text.append(source[at:])
     flush()
-    if any(inside for *_, inside in found):
-        found = [b for b in found if b[2]]
     return found
 
 
@@ -110,9 +112,9 @@ def node_importance(pages: DataFrame) -> DataFrame:
 
     A text that many different pages share is worth little, one that a single
     page has is worth 1; a node is worth the mean of its texts, or the
-    diversity of its layouts if that is more.  Pages with the same longest
-    block are copies and count as one page, so an article that a site shows
-    many times keeps its worth.
+    diversity of its layouts if that is more.  Pages whose blocks are all the same
+    are copies and count as one page, so an article that a site shows many
+    times keeps its worth.
     """
 
     def nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,11 +123,11 @@ def node_importance(pages: DataFrame) -> DataFrame:
             for host, source in zip(frame["host"], frame["html"]):
                 found = blocks(source or "")
                 if found:
-                    page = max((text for _, text, _ in found), key=lambda t: (len(t), t))
+                    page = hashlib.sha256("\n".join(text for _, text in found).encode("utf-8", "replace")).hexdigest()
                     per_path: dict = {}
-                    for path, *_ in found:
+                    for path, _ in found:
                         per_path[path] = per_path.get(path, 0) + 1
-                    rows += [(host, path, text, page, per_path[path]) for path, text, _ in found]
+                    rows += [(host, path, text, page, per_path[path]) for path, text in found]
             yield pd.DataFrame(rows, columns=["host", "path", "text", "page", "layout"])
 
     seen = pages.select("host", "html").mapInPandas(
@@ -149,7 +151,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks of the main text stand on lines of their own, with character
     references decoded and white space collapsed.  A null or empty html, or a
-    page without an article, gives an empty text.  Repeated rows each give
+    page without text of its own, gives an empty text.  Repeated rows each give
     their own; other columns are ignored.
     """
     hosted = pages.select("page_id", "url", "html", F.lower(F.regexp_extract(
@@ -162,7 +164,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         out = []
         for source, paths in zip(sources, removed):
             gone = tuple(paths) if paths is not None else ()
-            out.append("\n".join(text for path, text, _ in blocks(source or "") if path not in gone))
+            out.append("\n".join(text for path, text in blocks(source or "") if path not in gone))
         return pd.Series(out, dtype="object")
 
     found = hosted.join(small_side(noise, "site-frames", 50_000), "host", "left")
