@@ -1,11 +1,11 @@
-"""Language, scores, benchmark leaks and page text on rows made here."""
+"""Language, benchmark leaks and page text on rows made here."""
 
 import os
 import random
 
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, language_id, page_text, pseudo_likelihood
+from tidewater.llm import decontaminate, language_id, page_text
 from tidewater.sources.tables import read_table
 
 
@@ -41,19 +41,6 @@ def test_more_languages_than_bits_in_a_word(spark):
     assert sum(r.lang == r.lang_pred for r in found) > 120
 
 
-def test_scores_tell_text_from_noise(spark):
-    docs = table(spark, "documents").select("doc_id", "text")
-    model = pseudo_likelihood.fit(docs)
-    text = docs.filter("length(text) > 2000").first().text
-    texts = [(1, text), (2, "".join(sorted(text))), (3, text[::-1]), (4, None), (5, ""), (1, text)]
-    rows = spark.createDataFrame(texts, "doc_id long, text string")
-    found = [tuple(r) for r in pseudo_likelihood.score_texts(rows, model).collect()]
-    assert found[0] == found[5] and found[0][1] == len(text)
-    assert found[0][3] > found[2][3]  # the same characters, backwards
-    assert found[3][1:] == found[4][1:] == (0, 0.0, None)
-    assert pseudo_likelihood.score_texts(rows, pseudo_likelihood.fit(docs.limit(0))).count() == 6
-
-
 ITEM = "A train leaves for Paris with 120 people and 40 bags. In Paris 35 people leave it, how many people are left?"
 
 

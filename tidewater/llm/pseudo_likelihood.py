@@ -1,192 +1,313 @@
-"""Masked pseudo-likelihood of texts under a small network that looks at both sides of every character.
-
-The network predicts each character from the two before and the two after it.
-It is trained on the counts of all five-character windows of the corpus, in
-parallel on the parts of that table; a text's score is the sum of the log
-probabilities of its characters.
+"""Masked pseudo-likelihood of texts under a small network that looks at both sides of every token.
+
+Tokens are words, marks, and single characters in scripts without spaces.  All
+that make up a certain share of the corpus have a number of their own; rarer
+ones are spelled in bytes, so that no two texts look alike to the network.  It
+predicts each token from four on either side, as a series of left-or-right
+choices in a Huffman tree: the probabilities of all tokens add up to one, and
+a frequent token takes few steps.  Every task trains a copy of the network on
+its part of the corpus, and the copies are averaged.
 """
 
 from __future__ import annotations
 
+import heapq
+import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.grouping import gathered, stored
+from tidewater.llm.grouping import stored, text_batches
 from tidewater.llm.words import pieces
 from tidewater.sources.tables import read_table
 
-SYMBOLS = 64       # 0: beyond the text, 1: any rare character, then the most frequent ones
-HIDDEN = 32
-ROUNDS = 4         # passes over the window counts, with the parts' networks averaged after each
-BATCH = 4096
-PART = 250_000     # window counts that one pass of the optimiser takes together
-SHAPES = {"left2": (SYMBOLS, HIDDEN), "left1": (SYMBOLS, HIDDEN), "right1": (SYMBOLS, HIDDEN),
-          "right2": (SYMBOLS, HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, SYMBOLS), "prior": (SYMBOLS,)}
-
-
-def chunks(texts: list[str]) -> Iterator[tuple[list[int], str]]:
-    """Texts joined to strings of bounded length, with two NULs after each; the numbers tell whose each part is."""
-    owners, waiting, length = [], [], 0
-    for i, text in enumerate(texts):
-        for piece in pieces(text.lower().replace("\0", " ")):
-            owners.append(i)
-            waiting.append(piece)
-            length += len(piece) + 2
-            if length > 1_000_000:
-                yield owners, "\0\0".join(waiting)
-                owners, waiting, length = [], [], 0
-    if waiting:
-        yield owners, "\0\0".join(waiting)
-
-
-def windows(text: str, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character: its place, its symbol, and the four symbols around it packed into 24 bits."""
-    codes = np.frombuffer(f"\0\0{text}\0\0".encode("utf-32-le", "surrogatepass"), "<u4")
-    s = symbol[np.minimum(codes, len(symbol) - 1)].astype("u4")
-    around = s[:-4] << 18 | s[1:-3] << 12 | s[3:-1] << 6 | s[4:]
-    at = np.flatnonzero(s[2:-2])
-    return at, s[2:-2][at], around[at]
-
-
-def count_characters(docs: DataFrame) -> np.ndarray:
-    """The symbol of every code point: the corpus's most frequent characters get one each."""
+# Thai to Tibetan, Burmese, Khmer, and the scripts of East Asia but for Hangul: a character is a word there.
+UNSPACED = "฀-࿿က-႟ក-៿々-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]{{1,40}}|\S")
+SHARE = 200_000     # a token has its own number if it is at least one in so many, so there are never more than that
+BYTES = 257         # 0: beyond the text, 1 to 256: the bytes of rare tokens, then the others
+SIDE = 4            # tokens that the network sees on either side
+WIDTH = 12
+ROUNDS = 4          # parts of the corpus, with the tasks' networks averaged after each
+MASKED = 4          # training masks one token in so many; the others are what it is predicted from
+BATCH = 8192
+RATE = 0.15
+BLOCK = 4096        # rows of the network that travel together
+
+
+def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """How often every token occurs in the whole corpus."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0x10000, "i8")
         for frame in frames:
-            for _, text in chunks([t or "" for t in frame["text"]]):
-                codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-                total += np.bincount(np.minimum(codes, 0xFFFF), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"code": seen, "n": total[seen]})
+            found: Counter = Counter()
+            for text in frame["text"]:
+                for piece in pieces((text or "").lower()):
+                    found.update(WORD.findall(piece))
+            words = [w.encode("utf-8", "replace").decode() for w in found]
+            yield pd.DataFrame({"token": words, "n": list(found.values())})
 
-    counts = docs.select("text").mapInPandas(count, "code long, n long").filter("code > 0 AND code < 65535")
-    top = counts.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(SYMBOLS - 2).collect()
-    symbol = np.ones(0x10000, "u1")
-    symbol[0] = 0
-    for i, row in enumerate(top):
-        symbol[row["code"]] = i + 2
-    return symbol
+    return text_batches(docs).select(F.col(text_col).alias("text")).mapInPandas(count, "token string, n long").groupBy(
+        "token").agg(F.sum("n").alias("n"))
 
 
-def count_windows(docs: DataFrame, symbol: np.ndarray) -> DataFrame:
-    """How often every window (its five symbols packed into 30 bits) occurs in the whole corpus."""
+def vocabulary(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The tokens with numbers of their own, in order, and how often each number occurs, bytes included."""
+    counts = stored(count_tokens(docs), "token-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    least = max(2, -(-total // SHARE))
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(256)
         for frame in frames:
-            parts = []
-            for _, text in chunks([t or "" for t in frame["text"]]):
-                _, middle, around = windows(text, symbol)
-                parts.append(np.unique(around | middle << 24, return_counts=True))
-            if parts:
-                found, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                yield pd.DataFrame({"symbols": found.astype("i4"), "n": np.bincount(
-                    at, np.concatenate([p[1] for p in parts]), len(found)).astype("i8")})
-
-    return docs.select("text").mapInPandas(count, "symbols int, n long").groupBy("symbols").agg(F.sum("n").alias("n"))
-
-
-def split_parameters(flat: np.ndarray) -> dict[str, np.ndarray]:
-    sizes = [int(np.prod(shape)) for shape in SHAPES.values()]
-    parts = np.split(flat, np.cumsum(sizes)[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), parts)}
-
-
-def forward(net: dict, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log probabilities of all symbols for packed surroundings."""
-    hidden = np.tanh(net["left2"][around >> 18] + net["left1"][around >> 12 & 63] + net["right1"][around >> 6 & 63]
-                     + net["right2"][around & 63] + net["bias"])
-    scores = hidden @ net["out"] + net["prior"]
-    scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def train_part(flat: np.ndarray, symbols: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
-    """One pass of Adam over a part of the window counts; a window weighs as much as it occurs."""
-    flat, first, second = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
-    order, step = np.random.default_rng(7).permutation(len(symbols)), 0
-    for at in range(0, len(order), BATCH):
-        pick = order[at:at + BATCH]
-        around, middle, weight = symbols[pick] & 0xFFFFFF, symbols[pick] >> 24, counts[pick] / counts[pick].sum()
-        net = split_parameters(flat)
-        hidden, logs = forward(net, around)
-        wrong = np.exp(logs)
-        wrong[np.arange(len(pick)), middle] -= 1
-        wrong *= weight[:, None].astype("f4")
-        inner = (wrong @ net["out"].T) * (1 - hidden ** 2)
-        grads = []
-        for shift in (18, 12, 6, 0):
-            hot = np.zeros((SYMBOLS, len(pick)), "f4")
-            hot[around >> shift & 63, np.arange(len(pick))] = 1
-            grads.append((hot @ inner).ravel())
-        slope = np.concatenate([*grads, inner.sum(axis=0), (hidden.T @ wrong).ravel(), wrong.sum(axis=0)])
-        step += 1
-        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
-        flat -= (rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)).astype("f4")
-    return flat
-
-
-def fit(docs: DataFrame) -> dict:
-    """Train on all texts; what the driver holds is one network, whatever the corpus's size."""
-    symbol = count_characters(docs)
-    table = stored(count_windows(docs, symbol), "window-counts")
-    size = sum(int(np.prod(shape)) for shape in SHAPES.values())
-    flat = np.random.default_rng(1).normal(0, 0.1, size).astype("f4")
+            for token, n in zip(frame["token"], frame["n"]):
+                np.add.at(seen, np.frombuffer(token.encode(), "u1"), n)
+        yield pd.DataFrame({"byte": np.arange(256), "n": seen})
+
+    # At most SHARE tokens reach ``least``, and there are 256 bytes.
+    common = counts.filter(F.col("n") >= least).orderBy(F.desc("n"), "token").toPandas()
+    spelled = counts.filter(F.col("n") < least).mapInPandas(spell, "byte int, n double").groupBy("byte").agg(
+        F.sum("n").alias("n")).toPandas()
+    seen = np.ones(BYTES + len(common))
+    seen[spelled["byte"].to_numpy("i8") + 1] += spelled["n"].to_numpy("f8")
+    seen[BYTES:] = common["n"]
+    return list(common["token"]), seen
+
+
+def encode_texts(docs: DataFrame, tokens: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: id, ``n_tokens`` and ``codes``, the numbers of its tokens as little-endian 32-bit integers."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+
+    @F.pandas_udf("n_tokens long, codes binary")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        number = {token: (BYTES + i,) for i, token in enumerate(shared.value)}
+
+        def codes(token: str) -> tuple:
+            return number.get(token) or tuple(b + 1 for b in token.encode("utf-8", "replace"))
+
+        for texts in batches:
+            lengths, out = [], []
+            for text in texts:
+                found = [WORD.findall(piece) for piece in pieces((text or "").lower())]
+                lengths.append(sum(map(len, found)))
+                out.append(b"".join(np.fromiter(chain.from_iterable(map(codes, part)), "<i4").tobytes()
+                                    for part in found))
+            yield pd.DataFrame({"n_tokens": lengths, "codes": out})
+
+    return text_batches(docs).select(F.col(id_col), encoded(F.col(text_col)).alias("e")).select(id_col, "e.*")
+
+
+def huffman(seen: np.ndarray) -> dict[str, np.ndarray]:
+    """The way to every token: from ``first[token]`` on, ``steps[token]`` inner nodes and the turn (1 or -1) at each.
+
+    ``lean`` is each inner node's log odds, by the counts alone, of turning to 1.
+    """
+    size = len(seen)
+    heap = [(n, i) for i, n in enumerate(seen.tolist())]
+    heapq.heapify(heap)
+    parent, turn, lean = np.zeros(2 * size - 1, "i4"), np.zeros(2 * size - 1, "i1"), np.zeros(size - 1, "f4")
+    for node in range(size - 1):
+        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[[left, right]], turn[left], turn[right], lean[node] = size + node, 1, -1, np.log(a / b)
+        heapq.heappush(heap, (a + b, size + node))
+    at, owners, nodes, turns = np.arange(size), [], [], []
+    token = np.arange(size)
+    while len(at):
+        owners.append(token)
+        nodes.append(parent[at] - size)
+        turns.append(turn[at])
+        inner = parent[at] < 2 * size - 2
+        at, token = parent[at][inner], token[inner]
+    owner = np.concatenate(owners)
+    order, steps = np.argsort(owner, kind="stable"), np.bincount(owner, minlength=size)
+    return {"first": np.cumsum(steps) - steps, "steps": steps, "nodes": np.concatenate(nodes)[order],
+            "turns": np.concatenate(turns)[order].astype("f4"), "lean": lean}
+
+
+def new_network(tree: dict) -> np.ndarray:
+    """One row per token seen, per inner node (its last column is a bias) and per place in the window.
+
+    Before any training it gives each token its share of the corpus.
+    """
+    size = len(tree["steps"])
+    net = np.zeros((2 * size - 1 + 2 * SIDE, WIDTH + 1), "f4")
+    net[:size, :WIDTH] = np.random.default_rng(1).normal(0, 0.3, (size, WIDTH))
+    net[size:2 * size - 1, WIDTH] = tree["lean"]
+    net[2 * size - 1:, :WIDTH] = 0.5
+    return net
+
+
+def window_sums(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For every place but the outer SIDE ones: the values around it, weighted by their distance and side."""
+    n = len(values) - 2 * SIDE
+    total, part = np.zeros((n, WIDTH), "f4"), np.empty((n, WIDTH), "f4")
+    for k, weight in zip([k for k in range(2 * SIDE + 1) if k != SIDE], weights):
+        total += np.multiply(values[k:k + n], weight, out=part)
+    return total
+
+
+def look(net: np.ndarray, tree: dict, codes: np.ndarray, every: int = 1) -> dict[str, np.ndarray]:
+    """What the network makes of masked tokens: all of ``codes``, or one in so many, but the outer SIDE ones."""
+    size = len(tree["steps"])
+    seen = net[codes, :WIDTH]
+    at = np.flatnonzero(codes[SIDE:-SIDE])[::every]
+    hidden = np.tanh(window_sums(seen, net[2 * size - 1:, :WIDTH]))[at]
+    target = codes[SIDE:-SIDE][at]
+    steps = tree["steps"][target]
+    starts = np.cumsum(steps) - steps
+    owner = np.repeat(np.arange(len(at)), steps)
+    way = np.arange(len(owner)) + (tree["first"][target] - starts)[owner]
+    node, turn = tree["nodes"][way] + size, tree["turns"][way]
+    rows = net[node]
+    odds = np.einsum("ij,ij->i", rows[:, :WIDTH], hidden[owner]) + rows[:, WIDTH]
+    miss = 1 / (1 + np.exp(np.clip(odds * turn, -30, 30)))  # probability of the other turn
+    return {"seen": seen, "at": at, "hidden": hidden, "starts": starts, "owner": owner, "node": node, "rows": rows,
+            "turn": turn, "miss": miss}
+
+
+def log_probs(net: np.ndarray, tree: dict, codes: np.ndarray) -> np.ndarray:
+    """The log probability of every token of ``codes`` given those around it; 0 for places beyond a text."""
+    out = np.zeros(len(codes))
+    beyond = np.zeros(SIDE, codes.dtype)
+    padded = np.concatenate([beyond, codes, beyond])
+    for k in range(0, len(codes), BATCH // MASKED):
+        seen = look(net, tree, padded[k:k + BATCH // MASKED + 2 * SIDE])
+        if len(seen["at"]):
+            out[k + seen["at"]] = np.add.reduceat(np.log1p(-seen["miss"].astype("f8")), seen["starts"])
+    return out
+
+
+def summed_rows(index: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct indexes (below ``size``), the sum of each one's values, and how many there were."""
+    slot = np.zeros(size, "i4")
+    slot[index] = 1
+    rows = np.flatnonzero(slot)
+    slot[rows] = np.arange(len(rows))
+    place = slot[index]
+    return rows, np.stack([np.bincount(place, column, len(rows)) for column in values.T], axis=1), np.bincount(place)
+
+
+def train(net: np.ndarray, past: np.ndarray, used: np.ndarray, tree: dict, codes: np.ndarray) -> None:
+    """One step of Adagrad on a batch of tokens, in place; ``used`` counts how often each row took part."""
+    size = len(tree["steps"])
+    now = look(net, tree, codes, MASKED)
+    if not len(now["at"]):
+        return
+    slope = (now["turn"] * now["miss"])[:, None]
+    inner = np.zeros((len(codes) + 2 * SIDE, WIDTH), "f4")
+    inner[2 * SIDE + now["at"]] = np.add.reduceat(now["rows"][:, :WIDTH] * slope, now["starts"]) * (
+        1 - now["hidden"] ** 2)
+    outer = np.concatenate([now["hidden"][now["owner"]], np.ones((len(slope), 1), "f4")], axis=1) * slope
+    # Seen from a neighbour, the places of the window are in reverse order.
+    places = net[2 * size - 1:, :WIDTH]
+    around = np.pad(window_sums(inner, places[::-1]), ((0, 0), (0, 1)))
+    here = inner[2 * SIDE:len(codes)]
+    weights = np.stack([np.einsum("ij,ij->j", now["seen"][k:k + len(here)], here)
+                        for k in range(2 * SIDE + 1) if k != SIDE])
+    for rows, step, n in (summed_rows(now["node"], outer, len(net)), summed_rows(codes, around, size),
+                          (np.arange(2 * size - 1, len(net)), np.pad(weights, ((0, 0), (0, 1))), len(here))):
+        past[rows] += step ** 2
+        net[rows] += RATE * step / np.sqrt(past[rows])
+        used[rows] += n
+
+
+def joined(batches: Iterator[pd.Series]) -> Iterator[np.ndarray]:
+    """Encoded texts one after the other, with SIDE places between them, in parts of BATCH tokens and their surroundings."""
+    beyond, rest = np.zeros(SIDE, "<i4"), np.zeros(SIDE, "<i4")
+    for texts in batches:
+        rest = np.concatenate([rest, *(part for codes in texts for part in (np.frombuffer(codes, "<i4"), beyond))])
+        while len(rest) >= BATCH + 2 * SIDE:
+            yield rest[:BATCH + 2 * SIDE]
+            rest = rest[BATCH:]
+    if len(rest) > 2 * SIDE:
+        yield rest
+
+
+def fit(encoded: DataFrame, seen: np.ndarray) -> dict:
+    """Train on every encoded text once.
+
+    The driver holds one network, of at most 2 * SHARE rows and some.
+    """
+    tree = huffman(seen)
+    net = new_network(tree)
+    context = encoded.sparkSession.sparkContext
     for turn in range(ROUNDS):
-        start, rate = flat, 0.01 / (1 + turn)
+        shared = context.broadcast((net, tree))
+
+        def improve(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            start, tree = shared.value
+            own, past, used = start.copy(), np.ones_like(start), np.zeros(len(start))
+            for codes in joined(frame["codes"] for frame in frames):
+                train(own, past, used, tree, codes)
+            for k in range(0, len(own), BLOCK):
+                if used[k:k + BLOCK].any():
+                    yield pd.DataFrame({"block": [k], "rows": [own[k:k + BLOCK].tobytes()],
+                                        "used": [used[k:k + BLOCK].tobytes()]})
+
+        def average(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums: dict = {}
+            for frame in frames:
+                for block, rows, used in frame.itertuples(index=False):
+                    weight = np.frombuffer(used)[:, None]
+                    values = np.frombuffer(rows, "f4").reshape(len(weight), -1) * weight
+                    before = sums.get(block, (0, 0))
+                    sums[block] = before[0] + values, before[1] + weight
+            for block, (values, weight) in sums.items():
+                yield pd.DataFrame({"block": [block], "rows": [(values / np.maximum(weight, 1)).astype("f4").tobytes()],
+                                    "used": [weight.tobytes()]})
+
+        schema = "block int, rows binary, used binary"
+        part = encoded.filter(F.pmod(F.xxhash64("codes"), F.lit(ROUNDS)) == turn).select("codes")
+        net = net.copy()
+        for block, rows, used in part.mapInPandas(improve, schema).repartition("block").mapInPandas(
+                average, schema).collect():
+            taken = np.frombuffer(used) > 0
+            net[block:block + BLOCK][taken] = np.frombuffer(rows, "f4").reshape(len(taken), -1)[taken]
+        shared.unpersist()
+    return {"net": net, "tree": tree}
+
+
+def score_encoded(encoded: DataFrame, model: dict, id_col: str = "doc_id") -> DataFrame:
+    """Per encoded text: id, ``n_tokens``, ``log_prob`` (the sum over its tokens) and ``mean_log_prob``."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        net, tree, beyond = shared.value["net"], shared.value["tree"], np.zeros(SIDE, "<i4")
+        for texts in batches:
+            parts = [np.frombuffer(codes, "<i4") for codes in texts]
+            lengths = np.array([len(p) + SIDE for p in parts])
+            logs = log_probs(net, tree, np.concatenate([x for p in parts for x in (p, beyond)]))
+            yield pd.Series(np.add.reduceat(logs, np.cumsum(lengths) - lengths))
+
+    return encoded.select(id_col, "n_tokens", scored("codes").alias("log_prob")).withColumn(
+        "mean_log_prob", F.try_divide("log_prob", "n_tokens"))
 
-        def improve(frames: Iterator[pd.DataFrame], start=start, rate=rate) -> Iterator[pd.DataFrame]:
-            own, total = start, 0
-            for frame in gathered(frames, PART):
-                counts = frame["n"].to_numpy()
-                own, total = train_part(own, frame["symbols"].to_numpy(), counts, rate), total + counts.sum()
-            if total:
-                yield pd.DataFrame({"i": np.arange(size), "value": own.astype("f8") * total, "n": float(total)})
 
-        mean = table.mapInPandas(improve, "i int, value double, n double").groupBy("i").agg(
-            (F.sum("value") / F.sum("n")).alias("value")).toPandas()
-        if len(mean):
-            flat = mean.sort_values("i")["value"].to_numpy().astype("f4")
-    return {"symbol": symbol, "net": flat}
+def learn(docs: DataFrame) -> dict:
+    """The vocabulary and the network of all texts of ``docs``."""
+    tokens, seen = vocabulary(docs)
+    return fit(stored(encode_texts(docs, tokens), "encoded-texts"), seen) | {"tokens": tokens}
 
 
 def score_texts(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, ``n_tokens`` (characters), ``log_prob`` (their sum) and ``mean_log_prob``.
+    """Score any texts with a learned model; columns as in ``score_encoded``.
 
-    A null or empty text has no characters, log_prob 0 and a null mean.
+    A rare token counts once in ``n_tokens``, though its bytes are predicted one
+    by one.  A null or empty text has no tokens, log_prob 0 and a null mean.
     Repeated rows each get their own; other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("n_tokens long, log_prob double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        symbol, net = shared.value["symbol"], split_parameters(shared.value["net"])
-        number = np.zeros(1 << 24, "i4")
-        for texts in batches:
-            total, length = np.zeros(len(texts)), np.zeros(len(texts), "i8")
-            for owners, text in chunks([t or "" for t in texts]):
-                at, middle, around = windows(text, symbol)
-                distinct = np.unique(around)
-                number[distinct] = np.arange(len(distinct))
-                logs = np.empty((len(distinct), SYMBOLS), "f4")
-                for k in range(0, len(distinct), 1 << 14):
-                    logs[k:k + (1 << 14)] = forward(net, distinct[k:k + (1 << 14)])[1]
-                values = logs[number[around], middle].astype("f8")
-                ends = np.cumsum([len(p) + 2 for p in text.split("\0\0")])
-                owner = np.asarray(owners)[np.searchsorted(ends, at, side="right")]
-                total += np.bincount(owner, values, len(texts))
-                length += np.bincount(owner, minlength=len(texts))
-            yield pd.DataFrame({"n_tokens": length, "log_prob": total})
-
-    found = docs.select(F.col(id_col), scored(F.col(text_col)).alias("s")).select(id_col, "s.*")
-    return found.withColumn("mean_log_prob", F.try_divide("log_prob", "n_tokens"))
+    return score_encoded(encode_texts(docs, model["tokens"], id_col, text_col), model, id_col)
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document with a network trained on all of them."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return score_texts(docs, fit(docs))
+    tokens, seen = vocabulary(docs)
+    encoded = stored(encode_texts(docs, tokens), "encoded-texts")
+    return score_encoded(encoded, fit(encoded, seen))
