@@ -79,23 +79,26 @@ def vocabulary(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return list(common["token"]), seen
 
 
+class Numbers(dict):
+    """The numbers of a token: its own one, or those of its bytes."""
+
+    def __missing__(self, token: str) -> tuple:
+        return tuple(b + 1 for b in token.encode("utf-8", "replace"))
+
+
 def encode_texts(docs: DataFrame, tokens: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_tokens`` and ``codes``, the numbers of its tokens as little-endian 32-bit integers."""
     shared = docs.sparkSession.sparkContext.broadcast(tokens)
 
     @F.pandas_udf("n_tokens long, codes binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        number = {token: (BYTES + i,) for i, token in enumerate(shared.value)}
-
-        def codes(token: str) -> tuple:
-            return number.get(token) or tuple(b + 1 for b in token.encode("utf-8", "replace"))
-
+        number = Numbers((token, (BYTES + i,)) for i, token in enumerate(shared.value))
         for texts in batches:
             lengths, out = [], []
             for text in texts:
                 found = [WORD.findall(piece) for piece in pieces((text or "").lower())]
                 lengths.append(sum(map(len, found)))
-                out.append(b"".join(np.fromiter(chain.from_iterable(map(codes, part)), "<i4").tobytes()
+                out.append(b"".join(np.fromiter(chain.from_iterable(map(number.__getitem__, part)), "<i4").tobytes()
                                     for part in found))
             yield pd.DataFrame({"n_tokens": lengths, "codes": out})
 
@@ -154,20 +157,23 @@ def window_sums(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def look(net: np.ndarray, tree: dict, codes: np.ndarray, every: int = 1) -> dict[str, np.ndarray]:
     """What the network makes of masked tokens: all of ``codes``, or one in so many, but the outer SIDE ones."""
     size = len(tree["steps"])
-    seen = net[codes, :WIDTH]
+    seen = net.take(codes, 0)[:, :WIDTH]
     at = np.flatnonzero(codes[SIDE:-SIDE])[::every]
-    hidden = np.tanh(window_sums(seen, net[2 * size - 1:, :WIDTH]))[at]
+    # The last column, always 1, meets the nodes' biases.
+    hidden = np.ones((len(at), WIDTH + 1), "f4")
+    hidden[:, :WIDTH] = np.tanh(window_sums(seen, net[2 * size - 1:, :WIDTH])).take(at, 0)
     target = codes[SIDE:-SIDE][at]
-    steps = tree["steps"][target]
+    steps = tree["steps"].take(target)
     starts = np.cumsum(steps) - steps
     owner = np.repeat(np.arange(len(at)), steps)
-    way = np.arange(len(owner)) + (tree["first"][target] - starts)[owner]
-    node, turn = tree["nodes"][way] + size, tree["turns"][way]
-    rows = net[node]
-    odds = np.einsum("ij,ij->i", rows[:, :WIDTH], hidden[owner]) + rows[:, WIDTH]
-    miss = 1 / (1 + np.exp(np.clip(odds * turn, -30, 30)))  # probability of the other turn
-    return {"seen": seen, "at": at, "hidden": hidden, "starts": starts, "owner": owner, "node": node, "rows": rows,
-            "turn": turn, "miss": miss}
+    way = np.arange(len(owner)) + (tree["first"].take(target) - starts).take(owner)
+    node, turn = tree["nodes"].take(way) + size, tree["turns"].take(way)
+    rows, inputs = net.take(node, 0), hidden.take(owner, 0)
+    odds = (rows * inputs) @ np.ones(WIDTH + 1, "f4")
+    # The odds of the other turn; kept in bounds so that their product over a way of any length is a number.
+    against = np.exp(np.clip(-turn * odds, -12, 12))
+    return {"seen": seen, "at": at, "hidden": hidden, "starts": starts, "inputs": inputs, "node": node, "rows": rows,
+            "turn": turn, "against": against}
 
 
 def log_probs(net: np.ndarray, tree: dict, codes: np.ndarray) -> np.ndarray:
@@ -178,7 +184,7 @@ def log_probs(net: np.ndarray, tree: dict, codes: np.ndarray) -> np.ndarray:
     for k in range(0, len(codes), BATCH // MASKED):
         seen = look(net, tree, padded[k:k + BATCH // MASKED + 2 * SIDE])
         if len(seen["at"]):
-            out[k + seen["at"]] = np.add.reduceat(np.log1p(-seen["miss"].astype("f8")), seen["starts"])
+            out[k + seen["at"]] = -np.log(np.multiply.reduceat(1 + seen["against"], seen["starts"], dtype="f8"))
     return out
 
 
@@ -188,7 +194,7 @@ def summed_rows(index: np.ndarray, values: np.ndarray, size: int) -> tuple[np.nd
     slot[index] = 1
     rows = np.flatnonzero(slot)
     slot[rows] = np.arange(len(rows))
-    place = slot[index]
+    place = slot.take(index)
     return rows, np.stack([np.bincount(place, column, len(rows)) for column in values.T], axis=1), np.bincount(place)
 
 
@@ -198,11 +204,11 @@ def train(net: np.ndarray, past: np.ndarray, used: np.ndarray, tree: dict, codes
     now = look(net, tree, codes, MASKED)
     if not len(now["at"]):
         return
-    slope = (now["turn"] * now["miss"])[:, None]
+    slope = (now["turn"] * (now["against"] / (1 + now["against"])))[:, None]
     inner = np.zeros((len(codes) + 2 * SIDE, WIDTH), "f4")
-    inner[2 * SIDE + now["at"]] = np.add.reduceat(now["rows"][:, :WIDTH] * slope, now["starts"]) * (
-        1 - now["hidden"] ** 2)
-    outer = np.concatenate([now["hidden"][now["owner"]], np.ones((len(slope), 1), "f4")], axis=1) * slope
+    inner[2 * SIDE + now["at"]] = (
+        np.add.reduceat(now["rows"] * slope, now["starts"]) * (1 - now["hidden"] ** 2))[:, :WIDTH]
+    outer = now["inputs"] * slope
     # Seen from a neighbour, the places of the window are in reverse order.
     places = net[2 * size - 1:, :WIDTH]
     around = np.pad(window_sums(inner, places[::-1]), ((0, 0), (0, 1)))
@@ -211,8 +217,9 @@ def train(net: np.ndarray, past: np.ndarray, used: np.ndarray, tree: dict, codes
                         for k in range(2 * SIDE + 1) if k != SIDE])
     for rows, step, n in (summed_rows(now["node"], outer, len(net)), summed_rows(codes, around, size),
                           (np.arange(2 * size - 1, len(net)), np.pad(weights, ((0, 0), (0, 1))), len(here))):
-        past[rows] += step ** 2
-        net[rows] += RATE * step / np.sqrt(past[rows])
+        grown = past.take(rows, 0) + step ** 2
+        past[rows] = grown
+        net[rows] = net.take(rows, 0) + RATE * step / np.sqrt(grown)
         used[rows] += n
 
 
