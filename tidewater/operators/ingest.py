@@ -47,8 +47,8 @@ def rejected(parsed: DataFrame, key: str = "line_id", value: str = "value") -> D
     return parsed.where(F.col("reason").isNotNull()).select(*cols)
 
 
-def parse_measure_lines(lines: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """``key,number,times`` lines as (line_id, key, wd, times), and the lines that are none.
+def parse_measure_lines(lines: DataFrame, value: str = "value", key: str = "line_id") -> tuple[DataFrame, DataFrame]:
+    """``key,number,times`` lines as measures (the column ``key``, then key, wd and times), and the lines that are none.
 
     Empty fields at the end don't count; the number may have a fraction and an
     exponent, and white space around it.
@@ -57,8 +57,8 @@ def parse_measure_lines(lines: DataFrame, value: str = "value") -> tuple[DataFra
     number = F.regexp_extract(field("_f", 1), r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*\z", 1)
     d = lines.withColumn("_f", f).withColumn("wd", F.when(F.size("_f") >= 3, number.try_cast("double")))
     good = d.where(F.col("wd").isNotNull()).select(
-        "line_id", field("_f", 0).alias("key"), "wd", field("_f", 2).alias("times"))
-    return good, d.where(F.col("wd").isNull()).select("line_id", value)
+        key, field("_f", 0).alias("key"), "wd", field("_f", 2).alias("times"))
+    return good, d.where(F.col("wd").isNull()).select(key, value)
 
 
 def parse_spaced_lines(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -9,6 +9,7 @@ from tidewater.operators import ingest, lateness, routing
 from tidewater.operators.scan import Agg
 from tidewater.plans.sql_common import READING_LINES_PARSED_SQL, window_start_sql
 from tidewater.session import shared_dir
+from tidewater.sources.lines import stream_lines
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import lateness as late_stream
 from tidewater.streaming.jobs import start, written_outputs
@@ -194,25 +195,20 @@ SELECT id, window_start, window_end, count(*)::BIGINT AS cnt, sum(count)::BIGINT
        (sum(count) // count(*))::BIGINT AS avg_count FROM lon GROUP BY ALL"""
 
 
-def measure_lines_sum(spark: SparkSession, base_dir: str, length: int = 9) -> DataFrame:
-    """Lines as double-valued measures, summed per key and first ``length`` characters of the time text.
+def measure_lines_sum(spark: SparkSession, path: str, length: int = 9, files_per_batch: int = 1000) -> DataFrame:
+    """Lines of text files as double-valued measures, summed per key and first ``length`` characters of the time text.
 
-    Lines with fewer than three fields or without a decimal number are quarantined.
+    Each file in the folder ``path`` is read once, at most ``files_per_batch``
+    at a time.  Lines with fewer than three fields or without a decimal number
+    are quarantined with the name of their file.
     """
-    lines = stream_table(spark, base_dir, "reading_lines").select("line_id", "value").dropDuplicates(["line_id"])
-    measures, rejects = ingest.parse_measure_lines(lines)
+    lines = stream_lines(spark, "text", path, lineSep="\n", maxFilesPerTrigger=files_per_batch).select(
+        "value", F.col("_metadata.file_name").alias("file"))
+    measures, rejects = ingest.parse_measure_lines(lines, key="file")
     kept = written_outputs("measure-lines", measures=measures, quarantine=rejects)["measures"]
     return kept.groupBy("key", F.substring("times", 1, length).alias("times")).agg(F.sum("wd").alias("wd"))
 
 
-MEASURE_LINES_SUM_SQL = r"""
-WITH l AS (SELECT DISTINCT line_id, value FROM reading_lines),
-s AS (SELECT string_split(regexp_replace(value, ',+\z', ''), ',') AS f FROM l),
-v AS (SELECT f[1] AS key, left(f[3], 9) AS times, trim(f[2], E' \t\r\n') AS n FROM s WHERE len(f) >= 3)
-SELECT key, times, sum(n::DOUBLE) AS wd FROM v
-WHERE regexp_full_match(n, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') GROUP BY ALL"""
-
-
 def event_time_millis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reading: the time text, its strict UTC parse, epoch milliseconds, and whether it parsed."""
     from tidewater.functions.parsing import parse_event_time
