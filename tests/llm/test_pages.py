@@ -1,5 +1,6 @@
 """Web archives, also damaged ones, and URL verdicts."""
 
+import math
 import os
 
 from tidewater.llm import url_filter, warc
@@ -75,3 +76,14 @@ def test_url_rules_and_trees(spark):
     assert {r.page_id: r.verdict for r in url_filter.judge_urls(tested, labelled).collect()} == {1: "block", 2: "allow"}
     assert {r.verdict for r in url_filter.judge_urls(tested, labelled.limit(0)).collect()} == {"allow"}
     assert url_filter.judge_urls(tested.limit(0), labelled, url_filter.RULES).count() == 0
+
+
+def test_entropy_of_addresses_and_null_labels(spark):
+    urls = ["aabb", "http://a.test/x7Kq", "", None, "éé漢"]
+    rows = spark.createDataFrame([(u, "", "") for u in urls], "url string, host string, path string")
+    for row in url_filter.lexical(rows).select("url", "entropy").collect():
+        shares = [row.url.count(c) / len(row.url) for c in set(row.url or "")]
+        assert abs(row.entropy + sum(p * math.log2(p) for p in shares)) < 1e-9
+    labelled = spark.createDataFrame([("http://a.test/", None), ("http://b.test/", 1)], "url string, blocked int")
+    pages = spark.createDataFrame([(1, "http://c.test/"), (2, None)], "page_id long, url string")
+    assert {r.verdict for r in url_filter.judge_urls(pages, labelled).collect()} == {"block"}

@@ -6,8 +6,6 @@ trees.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,10 +45,9 @@ def lexical(urls: DataFrame) -> DataFrame:
     text = F.coalesce("url", F.lit(""))
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
     length = F.greatest(F.length(text), F.lit(1)).cast("double")
-    # Entropy of the character classes that tell generated addresses from written ones.
-    classes = [r"[aeiouAEIOU]", r"[b-df-hj-np-tv-zB-DF-HJ-NP-TV-Z]", r"[0-9]", r"[^a-zA-Z0-9]"]
-    shares = [count(c) / length for c in classes]
-    entropy = reduce(lambda a, b: a + b, [F.when(p > 0, -p * F.log2(p)).otherwise(0.0) for p in shares])
+    share = lambda char: (F.length(text) - F.length(F.replace(text, char))) / length
+    bits = lambda char: F.when(share(char) > 0, -share(char) * F.log2(share(char))).otherwise(0.0)
+    entropy = F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), lambda total, char: total + bits(char))
     return urls.withColumns({
         "length": F.length(text).cast("double"), "host_length": F.length("host").cast("double"),
         "depth": F.regexp_count("path", F.lit("/[^/]")).cast("double"),
@@ -67,14 +64,14 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: dict[str, str] | Non
     A rule's verdict stands.  For other URLs the trees decide, fitted on at most
     TRAINING_ROWS rows of ``labelled`` (url, ``blocked`` 0 or 1), picked by a
     hash of the URL.  If these hold one kind of label only, that is the verdict;
-    without any, the verdict is allow.  Null URLs are judged by their empty
+    without any, the verdict is allow.  Null labels teach nothing.  Null URLs are judged by their empty
     features.  Repeated rows each give their own; other columns are ignored.
     """
     rules = rules or {}
     host, path = url_parts(F.col("url"))
     judged = urls.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn(
         "rule", matching_rule(rules))
-    known = lexical(labelled.select("url", host.alias("host"), path.alias("path"), F.col("blocked").cast("double")))
+    known = lexical(labelled.filter("blocked IS NOT NULL").select("url", host.alias("host"), path.alias("path"), F.col("blocked").cast("double")))
     # One row per suffix that a bounded number of rows has.
     sample = known.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS).repartition(4).persist()
     suffixes = F.broadcast(sample.groupBy("suffix").agg(
