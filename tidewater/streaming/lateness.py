@@ -11,7 +11,8 @@ across batches (a topic partition or a table read in arrival order).
 Outputs per batch id, each overwritten on replay so a restart never
 duplicates: ``late/`` (side output), ``on_time/`` and ``window_partials/``
 (per id and window: partial sum and first row), and ``watermark/`` (the
-carried maximum, one row per batch).
+carried maximum, one row per batch).  ``arrived/`` holds the rows of every batch,
+by which later batches tell copies.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from tidewater.functions.parsing import add_seconds
 from tidewater.operators.lateness import LATE, ON_TIME, REVISION, with_watermark
 from tidewater.operators.windows import assign_tumbling
 from tidewater.session import shared_dir
+from tidewater.streaming.deliveries import new_deliveries
 
 
 class LateRowTagger:
-    """``foreachBatch`` function tagging rows on_time / revision / late."""
+    """``foreachBatch`` function tagging rows on_time / revision / late; copies of a delivery are dropped."""
 
     def __init__(self, out_dir: str, size_s: float = 10.0, grace_s: float = 0.0, order: str = "seq",
                  time_col: str = "rt", value: str = "count", text: str = "time"):
@@ -44,7 +46,8 @@ class LateRowTagger:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried = self._carried(spark, batch_id)
-        d = with_watermark(batch, self.time_col, self.order, before="_in_wm", after="_in_wm_after", dedup=False)
+        batch = new_deliveries(batch, batch_id, f"{self.out}/arrived", self.order)
+        d = with_watermark(batch, self.time_col, self.order, before="_in_wm", after="_in_wm_after")
         prior = F.lit(carried).cast("timestamp")
         d = d.withColumn("wm", F.greatest(F.col("_in_wm"), prior)).drop("_in_wm", "_in_wm_after")
         d = assign_tumbling(d, self.time_col, self.size_s)
@@ -88,8 +91,7 @@ def tagged_to_end(stream: DataFrame, name: str, size_s: float = 10.0, grace_s: f
     Copies of a delivery are dropped, also across batches.
     """
     out = shared_dir(stream.sparkSession, name)
-    once = stream.dropDuplicates([order])
-    tag_late_rows(once, out, f"{out}/checkpoint", size_s, grace_s, order).awaitTermination()
+    tag_late_rows(stream, out, f"{out}/checkpoint", size_s, grace_s, order).awaitTermination()
     return out
 
 
