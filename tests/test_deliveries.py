@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tidewater.streaming.deliveries import new_deliveries
 from tidewater.streaming.lateness import tagged_to_end
+from tidewater.streaming.ranking import TopTwoBatches
 
 
 def test_copies_of_earlier_batches_are_left_out(spark, tmp_path):
@@ -17,6 +18,14 @@ def test_copies_of_earlier_batches_are_left_out(spark, tmp_path):
     assert run(2, 3, 7) == [7]  # a repeated batch finds what it found before
 
 
+def test_ranking_log_ignores_copies_of_outranked_rows(spark, tmp_path):
+    write = TopTwoBatches(str(tmp_path))
+    for batch_id, numbers in enumerate([(1, 2, 3), (1, 4)]):
+        write(spark.createDataFrame([(n, "a", n, "t") for n in numbers], "seq long, id string, count long, time string"), batch_id)
+    log = spark.read.parquet(f"{tmp_path}/log").where("batch_id = 1")
+    assert {r.change_seq for r in log.collect()} == {4}
+
+
 def test_streams_are_tagged_without_a_store_of_all_numbers(spark, tmp_path):
     rows = spark.range(6).select(F.col("id").alias("seq"), F.lit("a").alias("id"), F.lit(1).cast("long").alias("count"),
                                  F.lit("t").alias("time"), F.timestamp_seconds(F.col("id") * 4).alias("rt"))
