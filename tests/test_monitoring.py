@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from tidewater.operators import expiry, panes, windows
+from tidewater.operators.outliers import marked_outliers
 from tidewater.operators.table_functions import call_per_window
 from tidewater.plans.table_jobs import keep_latest, units_per_hour
 from tidewater.streaming.jobs import run_to_end
@@ -56,6 +57,21 @@ def test_stretches_hold_all_sliding_windows(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, expected))
 
 
+def test_busy_keys_meet_their_quartiles_in_many_tasks(spark):
+    rows = spark.range(400).selectExpr("id AS seq", "'a' AS id", "IF(id = 7, 1000, id % 10) AS count")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = marked_outliers(rows).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 400 and [r.seq for r in found if r.is_outlier] == [7]
+    assert len({r.task for r in found}) > 2
+
+
 def test_live_entries_of_a_busy_key(spark):
     rng, now, rows = random.Random(7), 0.0, []
     for seq in range(300):

@@ -21,8 +21,15 @@ def quartiles(df: DataFrame, key: str, value: str) -> DataFrame:
     return upto.join(rows, key).groupBy(key).agg(least(1).alias("q1"), least(3).alias("q3"))
 
 
-def marked_outliers(df: DataFrame, key: str = "id", value: str = "count", reach: float = 1.5) -> DataFrame:
-    """The rows with ``q1``, ``q3`` and ``is_outlier``: more than ``reach`` times q3 - q1 outside of the two."""
+def marked_outliers(df: DataFrame, key: str = "id", value: str = "count", reach: float = 1.5,
+                    spread_by: str = "seq", pieces: int = 16) -> DataFrame:
+    """The rows with ``q1``, ``q3`` and ``is_outlier``: more than ``reach`` times q3 - q1 outside of the two.
+
+    The rows of a key meet its quartiles in ``pieces`` places, dealt by ``spread_by``,
+    so that no task holds all rows of a busy key.
+    """
     slack = (F.col("q3") - F.col("q1")) * reach
     outside = (F.col(value) < F.col("q1") - slack) | (F.col(value) > F.col("q3") + slack)
-    return df.join(quartiles(df, key, value), key).withColumn("is_outlier", outside)
+    piece = F.pmod(F.xxhash64(spread_by), F.lit(pieces)).cast("int")
+    ranges = quartiles(df, key, value).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    return df.withColumn("_piece", piece).join(ranges, [key, "_piece"]).drop("_piece").withColumn("is_outlier", outside)
