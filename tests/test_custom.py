@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -60,3 +61,33 @@ def test_keyed_process_counts_and_reminds(spark):
     got = {r.id: r.m for r in out.where("kind = 'reading'").groupBy("id").agg(F.max("running_count").alias("m")).collect()}
     assert got == per_id
     assert out.where("kind = 'timer'").select("id").distinct().count() == len(per_id)
+
+
+def test_keyed_process_reports_a_busy_id_in_slices():
+    class Store:  # a stand-in for the state store
+        n = None
+        timers = []
+
+        def getValueState(self, *_):
+            return self
+
+        def exists(self):
+            return self.n is not None
+
+        def get(self):
+            return (self.n,)
+
+        def update(self, value):
+            self.n = value[0]
+
+        def registerTimer(self, at):
+            self.timers.append(at)
+
+    store, process = Store(), custom_jobs.CountAndRemindProcessor()
+    process.init(store)
+    chunks = [pd.DataFrame({"seq": range(a, a + 9_000), "due_ms": range(a, a + 9_000)}) for a in (16_000, 8_000, 0)]
+    found = list(process.handleInputRows(("a",), iter(chunks), None))
+    assert max(map(len, found)) <= 10_000
+    found = pd.concat(found)
+    assert found["seq"].tolist() == list(range(25_000)) and found["running_count"].tolist() == list(range(1, 25_001))
+    assert (store.n, store.timers) == (25_000, [24_999])
