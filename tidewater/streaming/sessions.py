@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.stream_sessions import session_rows, session_totals
 from tidewater.session import shared_dir
+from tidewater.streaming.deliveries import new_deliveries
 
 OPEN = "id string, session_no long, t long, cnt long, total long"
 CLOSED = "id string, session_start timestamp, session_end timestamp, cnt long, total long, avg_count long"
@@ -30,15 +31,12 @@ class SessionBatches:
         if batch_id:
             opened = spark.read.schema(OPEN).parquet(f"{self.out}/open/batch_id={batch_id - 1}")
             reached = spark.read.parquet(f"{self.out}/watermark/batch_id={batch_id - 1}").first()["reached"]
-        batch = batch.select("seq", "id", "count", "rt").persist()
-        try:
-            newest = batch.agg(F.max(F.unix_seconds("rt"))).first()[0]
-            rows = session_rows(batch, gap, opened=opened, reached=reached)
-            stretches = rows.groupBy("id", "session_no", F.floor(F.col("t") / gap).alias("stretch")).agg(
-                F.min("t").alias("first"), F.max("t").alias("last"), F.sum("cnt").alias("cnt"),
-                F.sum("total").alias("total")).checkpoint()
-        finally:
-            batch.unpersist()
+        batch = new_deliveries(batch.select("seq", "id", "count", "rt"), batch_id, f"{self.out}/arrived")
+        newest = batch.agg(F.max(F.unix_seconds("rt"))).first()[0]
+        rows = session_rows(batch, gap, opened=opened, reached=reached)
+        stretches = rows.groupBy("id", "session_no", F.floor(F.col("t") / gap).alias("stretch")).agg(
+            F.min("t").alias("first"), F.max("t").alias("last"), F.sum("cnt").alias("cnt"),
+            F.sum("total").alias("total")).checkpoint()
         reached = max((t for t in (newest, reached) if t is not None), default=None)
         none = F.lit(0).cast("long")
         ends = F.array(F.struct(F.col("first").alias("t"), "cnt", "total"), F.when(
@@ -64,7 +62,7 @@ def sessions_to_end(readings: DataFrame, gap_s: int = 10, out: str | None = None
     """
     spark = readings.sparkSession
     out = out or shared_dir(spark, "sessions")
-    readings.dropDuplicates(["seq"]).writeStream.foreachBatch(SessionBatches(out, gap_s)).option(
+    readings.writeStream.foreachBatch(SessionBatches(out, gap_s)).option(
         "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     last = spark.read.parquet(f"{out}/watermark").agg(F.max("batch_id")).first()[0]
     opened = spark.read.schema(OPEN).parquet(f"{out}/open/batch_id={last}")
