@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 ROWS_PER_BUCKET_CONF = "tidewater.scan.rowsPerBucket"
 
+# Rows that a task sorts at a time, where a job deals them out by number.
+ROWS_PER_TASK = 500_000
+
 _BUCKET = "_scan_bucket"
 
 
@@ -92,6 +95,16 @@ def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int | None = N
     return bucket
 
 
+def even_tasks(df: DataFrame) -> int:
+    """Tasks for the rows of ``df``: as many that each has a bounded share, however large the table is."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+
+
+def dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """The rows dealt to ``tasks`` tasks by ``keys``; without a number, Spark shuffles them when it needs to."""
+    return df.repartition(tasks, *keys) if tasks else df
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
             bucket: Column | str | None = None, dedup_on: str | None = None,
             rows_per_bucket: int | None = None) -> DataFrame:

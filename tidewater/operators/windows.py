@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import add_seconds, int_div, window_start
-from tidewater.operators.scan import Agg, order_buckets, running
+from tidewater.operators.scan import Agg, dealt, order_buckets, running
 
 
 def assign_tumbling(df: DataFrame, time_col: str, size_s: float, offset_s: float = 0.0,
@@ -61,7 +61,7 @@ def sliding_stats(df: DataFrame, keys: list[str], time_col: str, size_s: float,
 
 
 def time_buckets(df: DataFrame, time_col: str, rows_per_bucket: int | None = None) -> Column:
-    """Event-time buckets for :func:`sessionize`, sized from ``df`` (read it raw, so
+    """Event-time buckets for :func:`session_stats`, sized from ``df`` (read it raw, so
     the sizing pass does not recompute a derived plan).  Any bucketing that
     rises with time is correct; sizing only balances the pieces."""
     kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
@@ -71,42 +71,45 @@ def time_buckets(df: DataFrame, time_col: str, rows_per_bucket: int | None = Non
     return order_buckets(df, time_col, **kw)
 
 
-def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_s: float, dedup_on: str | None = None,
-               tie: str = "seq", rows_per_bucket: int | None = None, bucket=None) -> DataFrame:
-    """Number each key's sessions: a new session starts when ``time_col`` exceeds the
-    key's previous event time by more than ``gap_s`` (exactly the gap stays).
-
-    Adds ``session_no``.  Both steps are running aggregates in event-time
-    order, computed piecewise by :func:`running`, so a key with a very long
-    history is spread over many tasks instead of one.  ``bucket`` must be
-    non-decreasing in ``time_col`` (see :func:`time_buckets`).
+def session_stats(df: DataFrame, keys: list[str], time_col: str, gap_s: float, value: str = "count",
+                  dedup_on: str | None = "seq", order: tuple[str, ...] = ("cnt", "total", "avg_count"),
+                  rows_per_bucket: int | None = None, bucket=None, tie: str = "seq", tasks: int | None = None) -> DataFrame:
+    """Per key and session: bounds ``[first time, last time + gap)`` and the stats.
+
+    A new session starts when ``time_col`` exceeds the key's previous event time by
+    more than ``gap_s`` (exactly the gap stays).  ``bucket`` must be non-decreasing
+    in ``time_col`` (see :func:`time_buckets`).  Sessions are formed within each
+    key's buckets, so a key with a very long history is spread over many tasks.
+    Only the first and last one of a bucket can go on in another, and only these
+    come together per key.  The rows are dealt to ``tasks`` tasks (see
+    :func:`~tidewater.operators.scan.even_tasks`), by default to as many as Spark chooses.
     """
-    kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
+    gap = F.lit(int(round(gap_s * 1_000_000)))
     if bucket is None:
+        kw = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
         bucket = order_buckets(df, time_col, **kw)
-    d = df.withColumn("_sess_bucket", bucket)
-    order = [time_col, tie]
-    d = running(d, keys, order, [Agg("_prev_t", "prev", F.col(time_col))], bucket="_sess_bucket",
-                dedup_on=dedup_on)
-    gap_us = int(round(gap_s * 1_000_000))
-    d = d.withColumn("_new", (F.col("_prev_t").isNull()
-                              | (F.unix_micros(time_col) - F.unix_micros("_prev_t") > F.lit(gap_us))).cast("int"))
-    d = running(d, keys, order, [Agg("session_no", "sum", F.col("_new"))], bucket="_sess_bucket")
-    return d.drop("_prev_t", "_new", "_sess_bucket")
-
-
-def session_stats(df: DataFrame, keys: list[str], time_col: str, gap_s: float, value: str = "count",
-                  dedup_on: str | None = "seq", order: tuple[str, ...] = ("cnt", "total", "avg_count"),
-                  rows_per_bucket: int | None = None, bucket=None) -> DataFrame:
-    """Per key and session: bounds ``[first time, last time + gap)`` and the stats."""
-    s = sessionize(df, keys, time_col, gap_s, dedup_on=dedup_on, rows_per_bucket=rows_per_bucket, bucket=bucket)
-    g = s.groupBy(*keys, "session_no").agg(
-        F.min(time_col).alias("session_start"),
-        F.max(time_col).alias("_last"),
-        *stats_columns(value))
-    g = (g.withColumn("session_end", add_seconds("_last", gap_s))
-          .withColumn("avg_count", int_div("total", "cnt")))
-    return g.select(*keys, "session_start", "session_end", *order)
+    in_order = Window.partitionBy(*keys, "_bucket").orderBy("_t", "_tie")
+    # A copy has its original's time: it starts no session, and counts for nothing.
+    delivery = "_tie" if dedup_on == tie else "_delivery"
+    copy = F.lit(False) if dedup_on is None else F.coalesce(
+        F.lag(delivery).over(in_order) == F.col(delivery), F.lit(False))
+    rows = df.withColumn("_bucket", bucket).select(
+        *keys, "_bucket", F.unix_micros(time_col).alias("_t"), F.col(tie).alias("_tie"),
+        F.col(value).cast("long").alias("_value"), *([] if dedup_on in (None, tie) else [F.col(dedup_on).alias("_delivery")]))
+    rows = dealt(rows, tasks, *keys, "_bucket").withColumns({
+        "_new": F.coalesce(F.col("_t") - F.lag("_t").over(in_order) > gap, F.lit(True)).cast("int"),
+        "_ends": F.lead("_t").over(in_order).isNull(), "_copy": copy})
+    parts = rows.withColumn("_no", F.sum("_new").over(in_order)).groupBy(*keys, "_bucket", "_no").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_ends").alias("_ends"),
+        F.count(F.when(~F.col("_copy"), 1)).alias("cnt"), F.sum(F.when(~F.col("_copy"), F.col("_value"))).alias("total"))
+    parts = parts.withColumn("_within", F.when((F.col("_no") > 1) & ~F.col("_ends"), F.col("_bucket")))
+    in_order = Window.partitionBy(*keys, "_within").orderBy("_first")
+    parts = dealt(parts, tasks, *keys, "_within").withColumn("_new", F.coalesce(F.col("_first") - F.lag("_last").over(in_order) > gap, F.lit(True)).cast("int"))
+    g = parts.withColumn("_no", F.sum("_new").over(in_order)).groupBy(*keys, "_within", "_no").agg(
+        F.timestamp_micros(F.min("_first")).alias("session_start"),
+        F.timestamp_micros(F.max("_last") + gap).alias("session_end"),
+        F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
+    return g.withColumn("avg_count", int_div("total", "cnt")).select(*keys, "session_start", "session_end", *order)
 
 
 def count_windows(df: DataFrame, keys: list[str], n: int, order: str = "seq", value: str = "count",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.readings import one_per_delivery, valid_readings
+from tidewater.operators.scan import even_tasks
 from tidewater.operators.windows import (
     assign_tumbling, count_windows, session_stats, sliding_stats, time_buckets, tumbling_stats,
 )
@@ -92,7 +93,7 @@ def session_stats_filtered(spark: SparkSession, base_dir: str, gap_s: float = 3,
     raw = read_table(spark, base_dir, "readings")
     d = valid_readings(raw).where(F.col("count") >= min_count)
     return session_stats(d, ["id"], "rt", gap_s, order=("cnt", "avg_count", "total"),
-                         bucket=time_buckets(raw.select("time"), "rt"))
+                         bucket=time_buckets(raw.select("time"), "rt"), tasks=even_tasks(raw))
 
 
 _SESSION_SQL = """,
@@ -111,7 +112,8 @@ kept AS (SELECT * FROM valid WHERE count >= 2)""" + _SESSION_SQL.format(
 def session_stats_sql(spark: SparkSession, base_dir: str, gap_s: float = 10) -> DataFrame:
     """Session statistics per id with a 10 s gap over all valid readings."""
     raw = read_table(spark, base_dir, "readings")
-    return session_stats(valid_readings(raw), ["id"], "rt", gap_s, bucket=time_buckets(raw.select("time"), "rt"))
+    return session_stats(valid_readings(raw), ["id"], "rt", gap_s, bucket=time_buckets(raw.select("time"), "rt"),
+                         tasks=even_tasks(raw))
 
 
 SESSION_STATS_SQL = "WITH " + VALID_READINGS_SQL + _SESSION_SQL.format(
