@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from tidewater.operators.lateness import with_watermark
 from tidewater.streaming.deliveries import new_deliveries
-from tidewater.streaming.lateness import tagged_to_end
+from tidewater.streaming.lateness import LateRowTagger, latest_revisions, tagged_to_end
 from tidewater.streaming.ranking import TopTwoBatches
 
 
@@ -35,3 +36,30 @@ def test_streams_are_tagged_without_a_store_of_all_numbers(spark, tmp_path):
     assert sorted(r.seq for r in kept.collect()) == list(range(6))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{out}/checkpoint")
     assert files.where("path LIKE '%/state/%'").isEmpty()
+
+
+def test_revisions_add_up_over_batches_without_any_text(spark, tmp_path):
+    tag = LateRowTagger(str(tmp_path), grace_s=5, text=None)
+
+    def run(batch_id, *rows):
+        tag(spark.createDataFrame([(seq, "a", 1, t) for seq, t in rows], "seq long, id string, count long, t long").select(
+            "seq", "id", "count", F.timestamp_seconds("t").alias("rt")), batch_id)
+
+    run(0, (1, 3), (2, 12), (2, 12), (3, 4))  # 3 comes within the allowed lateness
+    for _ in range(2):  # the second time as a replay
+        run(1, (3, 4), (4, 5), (5, 17), (6, 6))  # 3 again is a copy, and 6 is late
+    found = latest_revisions(spark, str(tmp_path)).select(F.unix_seconds("window_start"), "total", "revisions")
+    assert sorted(map(tuple, found.collect())) == [(0, 3, 2), (10, 2, 0)]
+    assert [r.seq for r in spark.read.parquet(f"{tmp_path}/late").collect()] == [6]
+
+
+def test_shared_watermark_is_found_with_one_shuffle_of_the_rows(spark, capsys):
+    rows = spark.range(100).select(F.col("id").alias("seq"), F.timestamp_seconds(F.col("id") * 7 % 50).alias("rt"))
+    found = with_watermark(rows, rows_per_bucket=9)
+    found.explain()
+    assert capsys.readouterr().out.count("Window [lag(") == 1  # the pieces' maxima need no sorted rows
+    top = None
+    for row in found.orderBy("seq").collect():
+        assert row.wm_before == top
+        top = max(t for t in (top, row.rt) if t is not None)
+        assert row.wm_after == top

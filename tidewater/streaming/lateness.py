@@ -10,9 +10,9 @@ across batches (a topic partition or a table read in arrival order).
 
 Outputs per batch id, each overwritten on replay so a restart never
 duplicates: ``late/`` (side output), ``on_time/`` and ``window_partials/``
-(per id and window: partial sum and first row), and ``watermark/`` (the
-carried maximum, one row per batch).  ``arrived/`` holds the rows of every batch,
-by which later batches tell copies.
+(per id and window: partial sum, readings within the allowed lateness and first
+row), and ``watermark/`` (the carried maximum, one row per batch).  ``arrived/``
+holds the rows of every batch, by which later batches tell copies.
 """
 
 from __future__ import annotations
@@ -28,10 +28,14 @@ from tidewater.streaming.deliveries import new_deliveries
 
 
 class LateRowTagger:
-    """``foreachBatch`` function tagging rows on_time / revision / late; copies of a delivery are dropped."""
+    """``foreachBatch`` function tagging rows on_time / revision / late; copies of a delivery are dropped.
+
+    ``text`` is a column whose value in a window's first row is kept beside the
+    window's sum, for :func:`window_sums`; None keeps none, which is faster.
+    """
 
     def __init__(self, out_dir: str, size_s: float = 10.0, grace_s: float = 0.0, order: str = "seq",
-                 time_col: str = "rt", value: str = "count", text: str = "time"):
+                 time_col: str = "rt", value: str = "count", text: str | None = "time"):
         self.out = out_dir.rstrip("/")
         self.size_s, self.grace_s = size_s, grace_s
         self.order, self.time_col, self.value, self.text = order, time_col, value, text
@@ -49,28 +53,29 @@ class LateRowTagger:
         batch = new_deliveries(batch, batch_id, f"{self.out}/arrived", self.order)
         d = with_watermark(batch, self.time_col, self.order, before="_in_wm", after="_in_wm_after")
         prior = F.lit(carried).cast("timestamp")
-        d = d.withColumn("wm", F.greatest(F.col("_in_wm"), prior)).drop("_in_wm", "_in_wm_after")
-        d = assign_tumbling(d, self.time_col, self.size_s)
+        # Window and tag follow from a few numbers, so only these are kept while the outputs are written.
+        marked = d.withColumn("wm", F.greatest(F.col("_in_wm"), prior)).drop("_in_wm", "_in_wm_after").persist()
+        d = assign_tumbling(marked, self.time_col, self.size_s)
         end, w = F.col("window_end"), F.col("wm")
         d = d.withColumn("tag", F.when(w.isNull() | (w < end), F.lit(ON_TIME))
                                  .when(w < add_seconds("window_end", self.grace_s), F.lit(REVISION))
                                  .otherwise(F.lit(LATE)))
-        d = d.withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             self._write(d.where(F.col("tag") == LATE), "late", batch_id)
             kept = d.where(F.col("tag") != LATE)
             self._write(kept, "on_time", batch_id)
+            first_text = [F.min_by(self.text, self.order).alias("first_text")] if self.text else []
             partial = kept.groupBy("id", "window_start", "window_end").agg(
                 F.sum(F.col(self.value).cast("long")).alias("partial_total"),
-                F.min_by(F.col(self.text), F.col(self.order)).alias("first_text"),
-                F.min(self.order).alias("first_order"))
-            self._write(partial.withColumn("batch_id", F.lit(batch_id)), "window_partials", batch_id)
+                F.count(F.when(F.col("tag") == REVISION, F.lit(1))).alias("revisions"),
+                F.min(self.order).alias("first_order"), *first_text)
+            self._write(partial, "window_partials", batch_id)
             top = d.agg(F.max(self.time_col).alias("m")).first()["m"]
             newest = max([t for t in (top, carried) if t is not None], default=None)
             mark = spark.createDataFrame([(batch_id, newest)], "batch_id long, max_time timestamp")
             self._write(mark, "watermark", batch_id)
         finally:
-            d.unpersist()
+            marked.unpersist()
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         (df.drop("batch_id").write.mode("overwrite")
@@ -78,20 +83,21 @@ class LateRowTagger:
 
 
 def tag_late_rows(stream: DataFrame, out_dir: str, checkpoint: str, size_s: float = 10.0,
-                  grace_s: float = 0.0, order: str = "seq", trigger: dict | None = None):
+                  grace_s: float = 0.0, order: str = "seq", trigger: dict | None = None, text: str | None = "time"):
     """Start the tagging stream; returns the streaming query."""
-    tagger = LateRowTagger(out_dir, size_s, grace_s, order)
+    tagger = LateRowTagger(out_dir, size_s, grace_s, order, text=text)
     return (stream.writeStream.foreachBatch(tagger).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def tagged_to_end(stream: DataFrame, name: str, size_s: float = 10.0, grace_s: float = 0.0, order: str = "seq") -> str:
+def tagged_to_end(stream: DataFrame, name: str, size_s: float = 10.0, grace_s: float = 0.0, order: str = "seq",
+                  text: str | None = "time") -> str:
     """Tag everything a stream of valid rows has now, and return the folder that holds the outputs.
 
     Copies of a delivery are dropped, also across batches.
     """
     out = shared_dir(stream.sparkSession, name)
-    tag_late_rows(stream, out, f"{out}/checkpoint", size_s, grace_s, order).awaitTermination()
+    tag_late_rows(stream, out, f"{out}/checkpoint", size_s, grace_s, order, text=text).awaitTermination()
     return out
 
 
@@ -106,11 +112,11 @@ def window_sums(spark, out_dir: str) -> DataFrame:
 
 def latest_revisions(spark, out_dir: str) -> DataFrame:
     """The table an upsert keyed by (id, window) holds after every revision: the
-    non-late total and how many readings arrived within the allowed lateness."""
-    kept = spark.read.parquet(f"{out_dir.rstrip('/')}/on_time")
-    return kept.groupBy("id", "window_start").agg(
-        F.sum(F.col("count").cast("long")).alias("total"),
-        F.count(F.when(F.col("tag") == REVISION, F.lit(1))).alias("revisions"))
+    non-late total and how many readings arrived within the allowed lateness.
+    Every batch has left one row per id and window it touched."""
+    partials = spark.read.parquet(f"{out_dir.rstrip('/')}/window_partials")
+    return partials.groupBy("id", "window_start").agg(
+        F.sum("partial_total").alias("total"), F.sum("revisions").alias("revisions"))
 
 
 def window_stats(spark, out_dir: str) -> DataFrame:
