@@ -89,3 +89,34 @@ def test_the_vocabulary_grows_with_the_corpus(corpus, model):
     part, _ = pseudo_likelihood.vocabulary(corpus.filter("doc_id < 100"))
     assert 0 < len(part) < len(model["tokens"]) <= pseudo_likelihood.SHARE
     assert "。" in model["tokens"] and "。" not in part
+
+
+def test_a_training_step_climbs_the_slope_of_the_log_probability():
+    seen = np.random.default_rng(5).integers(1, 10**6, 700).astype(float)
+    tree = pseudo_likelihood.huffman(seen)
+    start = pseudo_likelihood.new_network(tree)
+    side, size = pseudo_likelihood.SIDE, len(seen)
+    beyond = np.zeros(side, "i4")
+    codes = np.concatenate([beyond, np.random.default_rng(6).integers(1, size, 300).astype("i4"), beyond])
+    masked = np.arange(side, len(codes) - side)[::pseudo_likelihood.MASKED]
+
+    def log_prob(net):
+        total = 0.0
+        for at in masked:
+            around = [codes[k] for k in range(at - side, at + side + 1) if k != at]
+            hidden = np.append(np.tanh((net[around, :-1] * net[2 * size - 1:, :-1]).sum(axis=0)), 1)
+            way = slice(tree["first"][codes[at]], tree["first"][codes[at]] + tree["steps"][codes[at]])
+            total -= np.log1p(np.exp(-tree["turns"][way] * (net[size + tree["nodes"][way]] @ hidden))).sum()
+        return total
+
+    net, past, used = start.copy(), np.ones_like(start), np.zeros(len(start))
+    pseudo_likelihood.train(net, past, used, tree, codes)
+    # A token's row, the nodes next to the root and farthest from it, and a place of the window.
+    for row in (codes[10], 2 * size - 2, size + tree["nodes"][tree["first"][codes[masked[0]]]], 2 * size - 1):
+        up, down = start.astype(float), start.astype(float)
+        up[row, 3] += 1e-5
+        down[row, 3] -= 1e-5
+        slope = (log_prob(up) - log_prob(down)) / 2e-5
+        assert net[row, 3] - start[row, 3] == pytest.approx(
+            pseudo_likelihood.RATE * slope / math.sqrt(1 + slope ** 2), rel=1e-3, abs=1e-5)
+        assert used[row] > 0

@@ -37,20 +37,29 @@ ROUNDS = 4          # parts of the corpus, with the tasks' networks averaged aft
 MASKED = 4          # training masks one token in so many; the others are what it is predicted from
 BATCH = 8192
 RATE = 0.15
+TOP = 64            # nodes nearest to the root, computed for all tokens of a batch at once
+HELD = 100_000      # distinct tokens that a task counts before it hands them on
 BLOCK = 4096        # rows of the network that travel together
 
 
 def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often every token occurs in the whole corpus."""
 
+    def table(found: Counter) -> pd.DataFrame:
+        words = [w.encode("utf-8", "replace").decode() for w in found]
+        return pd.DataFrame({"token": words, "n": list(found.values())})
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
         for frame in frames:
-            found: Counter = Counter()
             for text in frame["text"]:
                 for piece in pieces((text or "").lower()):
                     found.update(WORD.findall(piece))
-            words = [w.encode("utf-8", "replace").decode() for w in found]
-            yield pd.DataFrame({"token": words, "n": list(found.values())})
+            if len(found) > HELD:
+                yield table(found)
+                found.clear()
+        if found:
+            yield table(found)
 
     return text_batches(docs).select(F.col(text_col).alias("text")).mapInPandas(count, "token string, n long").groupBy(
         "token").agg(F.sum("n").alias("n"))
@@ -80,10 +89,12 @@ def vocabulary(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 class Numbers(dict):
-    """The numbers of a token: its own one, or those of its bytes."""
+    """The numbers of a token, 32 bits each: its own one, or those of its bytes."""
+
+    following = bytes([*range(1, 256), 0])  # UTF-8 has no byte 255
 
-    def __missing__(self, token: str) -> tuple:
-        return tuple(b + 1 for b in token.encode("utf-8", "replace"))
+    def __missing__(self, token: str) -> bytes:
+        return token.encode("utf-8", "replace").translate(self.following).decode("latin-1").encode("utf-32-le")
 
 
 def encode_texts(docs: DataFrame, tokens: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,14 +103,13 @@ def encode_texts(docs: DataFrame, tokens: list[str], id_col: str = "doc_id", tex
 
     @F.pandas_udf("n_tokens long, codes binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        number = Numbers((token, (BYTES + i,)) for i, token in enumerate(shared.value))
+        number = Numbers((token, (BYTES + i).to_bytes(4, "little")) for i, token in enumerate(shared.value))
         for texts in batches:
             lengths, out = [], []
             for text in texts:
                 found = [WORD.findall(piece) for piece in pieces((text or "").lower())]
                 lengths.append(sum(map(len, found)))
-                out.append(b"".join(np.fromiter(chain.from_iterable(map(number.__getitem__, part)), "<i4").tobytes()
-                                    for part in found))
+                out.append(b"".join(map(number.__getitem__, chain.from_iterable(found))))
             yield pd.DataFrame({"n_tokens": lengths, "codes": out})
 
     return text_batches(docs).select(F.col(id_col), encoded(F.col(text_col)).alias("e")).select(id_col, "e.*")
@@ -146,34 +156,45 @@ def new_network(tree: dict) -> np.ndarray:
 
 
 def window_sums(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For every place but the outer SIDE ones: the values around it, weighted by their distance and side."""
-    n = len(values) - 2 * SIDE
-    total, part = np.zeros((n, WIDTH), "f4"), np.empty((n, WIDTH), "f4")
+    """For every place but the outer SIDE ones: the values around it, weighted by their distance and side.
+
+    Places are columns here, so that each row is one run of numbers.
+    """
+    n = values.shape[1] - 2 * SIDE
+    total, part = np.zeros((len(values), n), "f4"), np.empty((len(values), n), "f4")
     for k, weight in zip([k for k in range(2 * SIDE + 1) if k != SIDE], weights):
-        total += np.multiply(values[k:k + n], weight, out=part)
+        total += np.multiply(values[:, k:k + n], weight[:, None], out=part)
     return total
 
 
 def look(net: np.ndarray, tree: dict, codes: np.ndarray, every: int = 1) -> dict[str, np.ndarray]:
-    """What the network makes of masked tokens: all of ``codes``, or one in so many, but the outer SIDE ones."""
+    """What the network makes of masked tokens: all of ``codes``, or one in so many, but the outer SIDE ones.
+
+    Most steps of all ways lead through the last TOP nodes, those nearest to
+    the root.  Their odds come from one matrix product; only ``low`` steps,
+    through other nodes, look their rows up one by one.
+    """
     size = len(tree["steps"])
-    seen = net.take(codes, 0)[:, :WIDTH]
+    top = 2 * size - 1 - TOP
+    seen = np.ascontiguousarray(net.take(codes, 0).T)
     at = np.flatnonzero(codes[SIDE:-SIDE])[::every]
-    # The last column, always 1, meets the nodes' biases.
-    hidden = np.ones((len(at), WIDTH + 1), "f4")
-    hidden[:, :WIDTH] = np.tanh(window_sums(seen, net[2 * size - 1:, :WIDTH])).take(at, 0)
+    hidden = np.tanh(window_sums(seen, net[2 * size - 1:]).take(at, 1)).T.copy()
+    hidden[:, WIDTH] = 1  # meets the nodes' biases
     target = codes[SIDE:-SIDE][at]
     steps = tree["steps"].take(target)
     starts = np.cumsum(steps) - steps
     owner = np.repeat(np.arange(len(at)), steps)
-    way = np.arange(len(owner)) + (tree["first"].take(target) - starts).take(owner)
+    way = np.arange(len(owner)) + np.repeat(tree["first"].take(target) - starts, steps)
     node, turn = tree["nodes"].take(way) + size, tree["turns"].take(way)
-    rows, inputs = net.take(node, 0), hidden.take(owner, 0)
-    odds = (rows * inputs) @ np.ones(WIDTH + 1, "f4")
+    cell = owner * TOP + (node - top)
+    odds = (hidden @ net[top:2 * size - 1].T).take(cell, mode="clip")
+    low = np.flatnonzero(node < top)
+    rows, inputs = net.take(node[low], 0), hidden.take(owner[low], 0)
+    odds[low] = (rows * inputs) @ np.ones(WIDTH + 1, "f4")
     # The odds of the other turn; kept in bounds so that their product over a way of any length is a number.
     against = np.exp(np.clip(-turn * odds, -12, 12))
-    return {"seen": seen, "at": at, "hidden": hidden, "starts": starts, "inputs": inputs, "node": node, "rows": rows,
-            "turn": turn, "against": against}
+    return {"seen": seen, "at": at, "hidden": hidden, "starts": starts, "owner": owner, "node": node, "cell": cell,
+            "low": low, "rows": rows, "inputs": inputs, "turn": turn, "against": against}
 
 
 def log_probs(net: np.ndarray, tree: dict, codes: np.ndarray) -> np.ndarray:
@@ -181,42 +202,50 @@ def log_probs(net: np.ndarray, tree: dict, codes: np.ndarray) -> np.ndarray:
     out = np.zeros(len(codes))
     beyond = np.zeros(SIDE, codes.dtype)
     padded = np.concatenate([beyond, codes, beyond])
-    for k in range(0, len(codes), BATCH // MASKED):
-        seen = look(net, tree, padded[k:k + BATCH // MASKED + 2 * SIDE])
+    for k in range(0, len(codes), BATCH // 2):
+        seen = look(net, tree, padded[k:k + BATCH // 2 + 2 * SIDE])
         if len(seen["at"]):
             out[k + seen["at"]] = -np.log(np.multiply.reduceat(1 + seen["against"], seen["starts"], dtype="f8"))
     return out
 
 
 def summed_rows(index: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct indexes (below ``size``), the sum of each one's values, and how many there were."""
+    """Distinct indexes (below ``size``), the sum of each one's columns of ``values``, and how many there were."""
     slot = np.zeros(size, "i4")
     slot[index] = 1
     rows = np.flatnonzero(slot)
     slot[rows] = np.arange(len(rows))
-    place = slot.take(index)
-    return rows, np.stack([np.bincount(place, column, len(rows)) for column in values.T], axis=1), np.bincount(place)
+    place = slot.take(index).astype("i8")
+    sums = np.stack([np.bincount(place, row, len(rows)) for row in values], axis=1, dtype="f4")
+    return rows, sums, np.bincount(place)
 
 
 def train(net: np.ndarray, past: np.ndarray, used: np.ndarray, tree: dict, codes: np.ndarray) -> None:
     """One step of Adagrad on a batch of tokens, in place; ``used`` counts how often each row took part."""
     size = len(tree["steps"])
+    top = np.arange(2 * size - 1 - TOP, 2 * size - 1)
     now = look(net, tree, codes, MASKED)
     if not len(now["at"]):
         return
-    slope = (now["turn"] * (now["against"] / (1 + now["against"])))[:, None]
-    inner = np.zeros((len(codes) + 2 * SIDE, WIDTH), "f4")
-    inner[2 * SIDE + now["at"]] = (
-        np.add.reduceat(now["rows"] * slope, now["starts"]) * (1 - now["hidden"] ** 2))[:, :WIDTH]
-    outer = now["inputs"] * slope
+    low, hidden = now["low"], now["hidden"]
+    slope = now["turn"] * (now["against"] / (1 + now["against"]))
+    near = np.flatnonzero(now["node"] >= top[0])
+    slopes = np.zeros((len(hidden), TOP), "f4")
+    slopes.put(now["cell"][near], slope[near])
+    back = slopes @ net[top]
+    slope = slope[low][:, None]
+    first = np.flatnonzero(np.diff(now["owner"][low], prepend=-1))
+    back[now["owner"][low[first]]] += np.add.reduceat(now["rows"] * slope, first)
+    inner = np.zeros((WIDTH + 1, len(codes) + 2 * SIDE), "f4")
+    inner[:, 2 * SIDE + now["at"]] = (back * (1 - hidden ** 2)).T
     # Seen from a neighbour, the places of the window are in reverse order.
-    places = net[2 * size - 1:, :WIDTH]
-    around = np.pad(window_sums(inner, places[::-1]), ((0, 0), (0, 1)))
-    here = inner[2 * SIDE:len(codes)]
-    weights = np.stack([np.einsum("ij,ij->j", now["seen"][k:k + len(here)], here)
-                        for k in range(2 * SIDE + 1) if k != SIDE])
-    for rows, step, n in (summed_rows(now["node"], outer, len(net)), summed_rows(codes, around, size),
-                          (np.arange(2 * size - 1, len(net)), np.pad(weights, ((0, 0), (0, 1))), len(here))):
+    around = window_sums(inner, net[:2 * size - 2:-1])
+    here = inner[:, 2 * SIDE:len(codes)]
+    weights = np.delete([np.correlate(*rows) for rows in zip(now["seen"], here)], SIDE, axis=1).T
+    for rows, step, n in (summed_rows(now["node"][low], (now["inputs"] * slope).T, len(net)),
+                          (top, slopes.T @ hidden, np.count_nonzero(slopes, axis=0)),
+                          summed_rows(codes, around, size),
+                          (np.arange(2 * size - 1, len(net)), weights, here.shape[1])):
         grown = past.take(rows, 0) + step ** 2
         past[rows] = grown
         net[rows] = net.take(rows, 0) + RATE * step / np.sqrt(grown)
